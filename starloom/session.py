@@ -91,3 +91,13 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the files directly inside ``path`` (sorted)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().toString() for st in fs.listStatus(jpath) if st.isFile())
