@@ -542,7 +542,20 @@ SELECT t AS "table", n AS observed, n = 0 AS passed FROM (
 """
 
 
+def store_star(spark: SparkSession, star: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
+    """Write each star table once to the scratch folder and return the stored tables.
+
+    Checks then scan compact, column-pruned Parquet instead of recomputing
+    each table once per check.
+    """
+    from starloom.session import scratch_path
+    root = scratch_path(spark, name)
+    for table, df in star.items():
+        df.write.mode("overwrite").parquet(f"{root}/{table}")
+    return {table: spark.read.parquet(f"{root}/{table}") for table in star}
+
+
 def star_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-empty, not-NULL, unique-key and fact-reference checks of the relational star."""
+    """Non-empty, not-NULL, unique-key and fact-reference checks of the stored relational star."""
     log, cat = _inputs(spark, data_dir, "listen_log", "song_catalog")
-    return quality.star_report(relational_star(log, cat))
+    return quality.star_report(store_star(spark, relational_star(log, cat), "relational-star"))

@@ -23,7 +23,7 @@ from starloom.functions import (
 )
 from starloom.operators import events as ev
 from starloom.operators import matching
-from starloom.operators.selection import any_by, first_by, last_by
+from starloom.operators.selection import any_by, first_and_last_by, first_by
 
 # Total order of events inside the logs (copies of one event are identical).
 EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
@@ -131,10 +131,8 @@ def _user_rows(log: DataFrame) -> DataFrame:
 
 def users_latest_level(log: DataFrame) -> DataFrame:
     """One row per user: names and gender from the earliest play, level from the latest."""
-    rows = _user_rows(log)
-    first = first_by(rows, ["user_id"], EVENT_ORDER, ["first_name", "last_name", "gender"])
-    last = last_by(rows, ["user_id"], EVENT_ORDER, ["level"])
-    return first.join(last, "user_id").select(*USER_COLUMNS)
+    rows = _user_rows(log).where(F.col("user_id").isNotNull())
+    return first_and_last_by(rows, ["user_id"], EVENT_ORDER, ["first_name", "last_name", "gender"], ["level"])
 
 
 def users_distinct(log: DataFrame) -> DataFrame:

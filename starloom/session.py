@@ -101,3 +101,19 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(st.getPath().toString() for st in fs.listStatus(jpath) if st.isFile())
+
+
+def list_files_recursive(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Full paths of all files below ``path`` ending in ``suffix`` (file-system metadata only)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(jpath, True)
+    out = []
+    while it.hasNext():
+        p = it.next().getPath()
+        if p.getName().endswith(suffix) and not p.getName().startswith((".", "_")):
+            out.append(p.toString())
+    return sorted(out)

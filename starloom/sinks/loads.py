@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.selection import first_by, last_by
+from starloom.operators.selection import first_and_last_by, first_by
 from starloom.session import list_dirs, path_exists
 
 
@@ -64,9 +64,7 @@ def merge_keep_and_update(stored: DataFrame | None, batch: DataFrame, keys: list
     overwrites.  Both sides are one row per key, so the full outer join never
     sees a skewed key.
     """
-    first = first_by(batch, keys, order_cols, kept)
-    last = last_by(batch, keys, order_cols, updated)
-    incoming = first.join(last, keys).withColumn("_in", F.lit(True))
+    incoming = first_and_last_by(batch, keys, order_cols, kept, updated).withColumn("_in", F.lit(True))
     if stored is None:
         return incoming.select(*keys, *kept, *updated)
     s = stored.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in kept + updated],
