@@ -16,27 +16,28 @@ def dense_ids(df: DataFrame, order_cols: list, id_col: str = "id", base: int = 1
 
     A global ``row_number()`` would pull every row into one task.  Instead the
     rows are range-partitioned on the ordering columns and sorted inside each
-    partition; the position inside a partition comes from
-    ``monotonically_increasing_id`` and the partition's offset from a running
-    sum over the per-partition counts (one row per partition, so the window
-    and the broadcast stay tiny however large the data is).  The numbered rows
-    are checkpointed to the shared checkpoint folder so that counts and ids are
-    read from the same materialised partitions, even if executors are lost.
+    partition, and ``monotonically_increasing_id`` records (partition, position)
+    in one column.  The numbered rows are written once as a table in the shared
+    checkpoint folder, so the per-partition counts and the ids are read from the
+    same stored rows even if executors are lost.  A running sum over the
+    counts (one row per partition, so the window and the broadcast stay tiny
+    however large the data is) gives each partition its offset.
     """
+    from starloom.session import scratch_path
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [as_col(c) for c in order_cols]
-    numbered = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    path = scratch_path(spark, "numbered")
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .write.mode("overwrite").parquet(path))
+    numbered = spark.read.parquet(path)
     part = F.shiftright(F.col("_mid"), _POS_BITS)
     counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    offsets = offsets.fillna(0, subset=["_offset"])
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
     pos = F.col("_mid") - F.shiftleft(F.col("_part"), _POS_BITS)
     return (numbered.withColumn("_part", part)
             .join(F.broadcast(offsets), "_part")

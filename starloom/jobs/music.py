@@ -542,20 +542,81 @@ SELECT t AS "table", n AS observed, n = 0 AS passed FROM (
 """
 
 
-def store_star(spark: SparkSession, star: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
-    """Write each star table once to the scratch folder and return the stored tables.
+def store_star(spark: SparkSession, star: dict[str, DataFrame], name: str,
+               materialized: tuple[str, ...] = ("songplays",)) -> dict[str, DataFrame]:
+    """Write the star's dimensions once to the scratch folder (as concurrent jobs) and
+    return the stored tables; tables in ``materialized`` are already checkpointed.
 
     Checks then scan compact, column-pruned Parquet instead of recomputing
-    each table once per check.
+    each dimension once per check.
     """
     from starloom.session import scratch_path
-    root = scratch_path(spark, name)
-    for table, df in star.items():
-        df.write.mode("overwrite").parquet(f"{root}/{table}")
-    return {table: spark.read.parquet(f"{root}/{table}") for table in star}
+    from starloom.sinks.files import write_many
+    to_write = {t: df for t, df in star.items() if t not in materialized}
+    paths = write_many(to_write, scratch_path(spark, name))
+    return {t: (star[t] if t in materialized else spark.read.parquet(paths[t])) for t in star}
 
 
 def star_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-empty, not-NULL, unique-key and fact-reference checks of the stored relational star."""
     log, cat = _inputs(spark, data_dir, "listen_log", "song_catalog")
     return quality.star_report(store_star(spark, relational_star(log, cat), "relational-star"))
+
+
+def _not_null_rows(table: str, source: str, cols: list[str]) -> str:
+    return "\n".join(
+        f"  UNION ALL SELECT 'not_null', '{table}', '{c}', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM {source}"
+        for c in cols)
+
+
+STAR_QUALITY_REPORT_SQL = f"""
+WITH {_USERS_LATEST_CTE},
+fact AS (
+  SELECT row_number() OVER (ORDER BY p.ts, p.sessionId, p.itemInSession) AS songplay_id,
+         make_timestamp(p.ts * 1000) AS start_time, p.uid AS user_id, p.level, b.song_id, b.artist_id,
+         p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+  FROM (SELECT *, TRY_CAST(userId AS BIGINT) AS uid FROM listen_log WHERE page = 'NextSong') p
+  LEFT JOIN (
+    SELECT title, artist_name, duration, min(song_id) AS song_id,
+           min(artist_id) FILTER (WHERE r = 1) AS artist_id
+    FROM (SELECT *, rank() OVER (PARTITION BY title, artist_name, duration ORDER BY song_id) AS r
+          FROM song_catalog) GROUP BY title, artist_name, duration) b
+    ON p.song = b.title AND p.artist = b.artist_name AND p.length = b.duration),
+u AS (SELECT * FROM users WHERE user_id IS NOT NULL),
+s AS (SELECT song_id, title, artist_id, year, duration FROM (
+        SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, year, duration, title, artist_id) AS r
+        FROM song_catalog) WHERE r = 1),
+a AS (SELECT artist_id, artist_name AS name FROM (
+        SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY source_file, year, duration) AS r
+        FROM song_catalog) WHERE r = 1),
+t AS (SELECT DISTINCT start_time, hour(start_time) AS hour, day(start_time) AS day, week(start_time) AS week,
+                      month(start_time) AS month, year(start_time) AS year,
+                      isodow(start_time) - 1 AS weekday FROM fact),
+r AS (
+  SELECT 'non_empty' AS c, 'songplays' AS t, '' AS col, CAST(count(*) AS BIGINT) AS n FROM fact
+  UNION ALL SELECT 'non_empty', 'users', '', CAST(count(*) AS BIGINT) FROM u
+  UNION ALL SELECT 'non_empty', 'songs', '', CAST(count(*) AS BIGINT) FROM s
+  UNION ALL SELECT 'non_empty', 'artists', '', CAST(count(*) AS BIGINT) FROM a
+  UNION ALL SELECT 'non_empty', 'time', '', CAST(count(*) AS BIGINT) FROM t
+{_not_null_rows('songplays', 'fact', ['start_time', 'user_id', 'level', 'session_id', 'location', 'user_agent'])}
+{_not_null_rows('users', 'u', ['user_id', 'first_name', 'last_name', 'gender', 'level'])}
+{_not_null_rows('songs', 's', ['title', 'artist_id', 'year', 'duration'])}
+{_not_null_rows('artists', 'a', ['name'])}
+{_not_null_rows('time', 't', ['start_time', 'hour', 'day', 'week', 'month', 'year', 'weekday'])}
+  UNION ALL SELECT 'primary_key', 'songplays', '', CAST(count(*) AS BIGINT) FROM (SELECT songplay_id FROM fact GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'primary_key', 'users', '', CAST(count(*) AS BIGINT) FROM (SELECT user_id FROM u GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'primary_key', 'songs', '', CAST(count(*) AS BIGINT) FROM (SELECT song_id FROM s GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'primary_key', 'artists', '', CAST(count(*) AS BIGINT) FROM (SELECT artist_id FROM a GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'primary_key', 'time', '', CAST(count(*) AS BIGINT) FROM (SELECT start_time FROM t GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'foreign_key', 'songplays', 'start_time', CAST(count(*) AS BIGINT) FROM fact
+    WHERE start_time IS NOT NULL AND start_time NOT IN (SELECT start_time FROM t)
+  UNION ALL SELECT 'foreign_key', 'songplays', 'user_id', CAST(count(*) AS BIGINT) FROM fact
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM u)
+  UNION ALL SELECT 'foreign_key', 'songplays', 'song_id', CAST(count(*) AS BIGINT) FROM fact
+    WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM s)
+  UNION ALL SELECT 'foreign_key', 'songplays', 'artist_id', CAST(count(*) AS BIGINT) FROM fact
+    WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM a))
+SELECT c AS "check", t AS "table", col AS "column", n AS observed,
+       CASE WHEN c = 'non_empty' THEN n > 0 ELSE n = 0 END AS passed
+FROM r
+"""

@@ -63,3 +63,18 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8")
      .csv(path))
+
+
+def write_many(tables: dict[str, DataFrame], root: str, threads: int | None = None) -> dict[str, str]:
+    """Write several independent tables as Parquet under ``root/<name>``, as concurrent jobs.
+
+    Small tables each use a fraction of the cluster; submitting their jobs
+    from several threads lets the scheduler run them side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=threads or max(1, len(tables))) as pool:
+        for f in [pool.submit(lambda n=n, df=df: df.write.mode("overwrite").parquet(paths[n]))
+                  for n, df in tables.items()]:
+            f.result()
+    return paths
