@@ -331,3 +331,22 @@ SELECT t AS "table", e AS expected, o AS observed, e = o AS passed FROM (
   UNION ALL SELECT 'visa', 3, (SELECT count(*) FROM visa)
   UNION ALL SELECT 'immigration', (SELECT count(*) FROM arrivals_raw), (SELECT count(*) FROM arrivals_raw))
 """
+
+
+def arrivals_by_month_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per reporting month and citizenship country label (unlisted codes drop out)."""
+    raw, lines = _inputs(spark, data_dir, "arrivals_raw", "label_lines")
+    from starloom.functions import whole_int
+    per_code = raw.groupBy(whole_int("i94yr").alias("year"), whole_int("i94mon").alias("month"),
+                           whole_int("i94cit").alias("cod_country")).agg(F.count(F.lit(1)).alias("total"))
+    return (per_code.join(labels.countries(lines), "cod_country")
+            .groupBy("year", "month", "country").agg(F.sum("total").cast("long").alias("total")))
+
+
+ARRIVALS_BY_MONTH_COUNTRY_SQL = f"""
+WITH {LABEL_ENTRIES_CTE}, dim AS ({_COUNTRY_DIM})
+SELECT CAST(trunc(a.i94yr) AS INT) AS year, CAST(trunc(a.i94mon) AS INT) AS month, d.country,
+       CAST(count(*) AS BIGINT) AS total
+FROM arrivals_raw a JOIN dim d ON CAST(trunc(a.i94cit) AS INT) = d.cod_country
+GROUP BY 1, 2, 3
+"""

@@ -320,15 +320,19 @@ def plays_first_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return _match_out(matching.lookup_first_song(ev.plays(log), cat))
 
 
-PLAYS_FIRST_SONG_MATCH_SQL = """
-WITH best AS (
+# Catalog reduced to its first match per (title, artist_name, duration): lowest song_id, then artist_id.
+_FIRST_MATCH_CTE = """
+best AS (
   SELECT title, artist_name, duration, min(song_id) AS song_id FROM song_catalog
   GROUP BY title, artist_name, duration),
 best2 AS (
   SELECT b.title, b.artist_name, b.duration, b.song_id, min(c.artist_id) AS artist_id
   FROM best b JOIN song_catalog c ON c.title = b.title AND c.artist_name = b.artist_name
        AND c.duration = b.duration AND c.song_id = b.song_id
-  GROUP BY ALL)
+  GROUP BY ALL)"""
+
+PLAYS_FIRST_SONG_MATCH_SQL = f"""
+WITH {_FIRST_MATCH_CTE}
 SELECT p.sessionId AS session_id, p.itemInSession AS item_in_session, b.song_id, b.artist_id
 FROM listen_log p LEFT JOIN best2 b
   ON p.song = b.title AND p.artist = b.artist_name AND p.length = b.duration
@@ -620,3 +624,70 @@ SELECT c AS "check", t AS "table", col AS "column", n AS observed,
        CASE WHEN c = 'non_empty' THEN n > 0 ELSE n = 0 END AS passed
 FROM r
 """
+
+
+# ------------------------------------------------------------ listening questions
+
+def top_played_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most played catalog songs (first exact match per play) with title and artist name.
+
+    Plays are counted per song first; only those counts meet the song and
+    artist dimensions, and the top ``k`` is taken without a full sort.
+    """
+    from starloom.operators.selection import keyed_positions
+    log, cat = _inputs(spark, data_dir, "listen_log", "song_catalog")
+    matched = matching.lookup_first_song(ev.plays(log), cat).where(F.col("song_id").isNotNull())
+    counts = matched.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
+    songs = music.songs_first(cat).select("song_id", "title", "artist_id")
+    artists = music.artists_first(cat).select("artist_id", F.col("name").alias("artist_name"))
+    top = (counts.join(songs, "song_id").join(artists, "artist_id", "left")
+           .orderBy(F.desc("plays"), "song_id").limit(k))
+    ranked = keyed_positions(top, [F.desc("plays"), F.asc("song_id")], "rank")
+    return ranked.select(F.col("rank").cast("int"), "song_id", "title", "artist_name", "plays")
+
+
+TOP_PLAYED_SONGS_SQL = f"""
+WITH {_FIRST_MATCH_CTE},
+counts AS (
+  SELECT b.song_id, CAST(count(*) AS BIGINT) AS plays
+  FROM listen_log p JOIN best2 b ON p.song = b.title AND p.artist = b.artist_name AND p.length = b.duration
+  WHERE p.page = 'NextSong' GROUP BY b.song_id),
+songs AS ({SONGS_DIMENSION_SQL}),
+artists AS ({ARTISTS_DIMENSION_SQL})
+SELECT CAST(row_number() OVER (ORDER BY c.plays DESC, c.song_id) AS INT) AS rank, c.song_id, s.title,
+       a.name AS artist_name, c.plays
+FROM counts c JOIN songs s ON s.song_id = c.song_id LEFT JOIN artists a ON a.artist_id = s.artist_id
+ORDER BY c.plays DESC, c.song_id LIMIT 10
+"""
+
+
+def plays_by_hour_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per UTC hour of day and level at play time."""
+    (log,) = _inputs(spark, data_dir, "listen_log")
+    return (ev.plays(log).groupBy(F.hour(epoch_millis("ts")).alias("hour"), "level")
+            .agg(F.count(F.lit(1)).alias("plays")).orderBy("hour", "level"))
+
+
+PLAYS_BY_HOUR_LEVEL_SQL = """
+SELECT CAST(hour(make_timestamp(ts * 1000)) AS INT) AS hour, level, CAST(count(*) AS BIGINT) AS plays
+FROM listen_log WHERE page = 'NextSong' GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: plays and distinct songs (copies of one event count once), first and last event time."""
+    (log,) = _inputs(spark, data_dir, "listen_log")
+    is_play = F.col("page") == F.lit(ev.PLAY_PAGE)
+    return log.groupBy(F.col("sessionId").alias("session_id")).agg(
+        F.count_distinct(F.when(is_play, F.col("itemInSession"))).alias("plays"),
+        F.count_distinct(F.when(is_play, F.col("song"))).alias("distinct_songs"),
+        epoch_millis(F.min("ts")).alias("first_event"), epoch_millis(F.max("ts")).alias("last_event"))
+
+
+SESSION_SUMMARY_SQL = """
+SELECT sessionId AS session_id,
+  CAST(count(DISTINCT itemInSession) FILTER (WHERE page = 'NextSong') AS BIGINT) AS plays,
+  CAST(count(DISTINCT song) FILTER (WHERE page = 'NextSong') AS BIGINT) AS distinct_songs,
+  make_timestamp(min(ts) * 1000) AS first_event, make_timestamp(max(ts) * 1000) AS last_event
+FROM listen_log GROUP BY sessionId
+"""
