@@ -18,20 +18,27 @@ def _catalog_keys(catalog: DataFrame, *extra: str) -> DataFrame:
         F.col("duration").alias("_duration"), *extra)
 
 
-def lookup_first_song(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+def first_matches(catalog: DataFrame) -> DataFrame:
+    """The catalog reduced to one row per match key (title, artist_name, duration):
+    the lowest song_id, then the lowest artist_id.  A partial aggregation."""
+    return (_catalog_keys(catalog, "song_id", "artist_id")
+            .groupBy("_title", "_artist", "_duration")
+            .agg(F.min(F.struct("song_id", "artist_id")).alias("_m"))
+            .select("_title", "_artist", "_duration",
+                    F.col("_m.song_id").alias("song_id"), F.col("_m.artist_id").alias("artist_id")))
+
+
+def lookup_first_song(plays: DataFrame, catalog: DataFrame | None = None,
+                      reduced: DataFrame | None = None) -> DataFrame:
     """Each play with the ``song_id``/``artist_id`` of its first exact catalog match.
 
     Matching is on title = song, artist_name = artist and duration = length by
     value.  Among several matches the lowest song_id, then artist_id wins; with
     none, both ids are NULL.  Exactly one output row per input play: the catalog
-    is first reduced to one row per match key (a partial aggregation), then
-    left-joined.
+    is first reduced to one row per match key (``first_matches``; pass it as
+    ``reduced`` to reuse it), then left-joined.
     """
-    best = (_catalog_keys(catalog, "song_id", "artist_id")
-            .groupBy("_title", "_artist", "_duration")
-            .agg(F.min(F.struct("song_id", "artist_id")).alias("_m"))
-            .select("_title", "_artist", "_duration",
-                    F.col("_m.song_id").alias("song_id"), F.col("_m.artist_id").alias("artist_id")))
+    best = reduced if reduced is not None else first_matches(catalog)
     cond = ((F.col("song") == F.col("_title")) & (F.col("artist") == F.col("_artist"))
             & (F.col("length") == F.col("_duration")))
     return plays.join(best, cond, "left").drop("_title", "_artist", "_duration")
