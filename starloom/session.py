@@ -117,3 +117,15 @@ def list_files_recursive(spark: SparkSession, path: str, suffix: str = "") -> li
         if p.getName().endswith(suffix) and not p.getName().startswith((".", "_")):
             out.append(p.toString())
     return sorted(out)
+
+
+def run_parallel(*tasks) -> list:
+    """Run independent Spark actions from threads so the scheduler can overlap their jobs.
+
+    Each task is a no-argument callable; results come back in order and the
+    first failure is raised after all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
