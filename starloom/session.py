@@ -129,3 +129,33 @@ def run_parallel(*tasks) -> list:
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size in bytes of the files below ``paths`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = jpath.getFileSystem(conf)
+        if fs.exists(jpath):
+            total += fs.getContentSummary(jpath).getLength()
+    return int(total)
+
+
+def size_shuffle_partitions(spark: SparkSession, paths: list[str], bytes_per_partition: int = 256 << 20,
+                            expansion: float = 2.0) -> int:
+    """Set ``spark.sql.shuffle.partitions`` so a shuffle partition holds about ``bytes_per_partition``.
+
+    Compressed Parquet grows when decoded, hence ``expansion``.  The setting is
+    only ever raised (AQE coalesces partitions that turn out small), and AQE's
+    advisory size is aligned with the same target so skewed partitions are
+    split at that size.
+    """
+    wanted = int(input_bytes(spark, paths) * expansion / bytes_per_partition) + 1
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(current, wanted)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(bytes_per_partition))
+    return n

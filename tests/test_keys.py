@@ -37,3 +37,16 @@ def test_unique_ids_distinct(spark):
     from starloom.functions import unique_ids
     df = spark.range(1000).repartition(5).select(unique_ids("id"))
     assert df.select(F.count_distinct("id")).first()[0] == 1000
+
+
+def test_shuffle_partitions_are_sized_from_input(spark, data_root):
+    from starloom.session import input_bytes, size_shuffle_partitions
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        path = f"{data_root}/sf0.01/listen_log.parquet"
+        assert input_bytes(spark, [path]) > 0
+        n = size_shuffle_partitions(spark, [path], bytes_per_partition=1 << 16)
+        assert n >= input_bytes(spark, [path]) * 2 // (1 << 16)
+        assert size_shuffle_partitions(spark, [path], bytes_per_partition=1 << 40) == n   # never lowered
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
