@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 
@@ -67,12 +66,8 @@ def read_sas(spark: SparkSession, path: str, schema: StructType, glob: str = "*.
 
 def land_raw(df: DataFrame, out: str, partition_cols: list[str] | None = None) -> None:
     """Land decoded rows as raw Parquet, optionally in folders by ``partition_cols``."""
-    writer = df.write.mode("overwrite")
     if partition_cols:
-        writer = df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
-    writer.parquet(out)
-
-
-def rows_per_file(df: DataFrame) -> DataFrame:
-    """Rows decoded per input file, for load reports."""
-    return df.groupBy(F.input_file_name().alias("file")).count()
+        (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+         .partitionBy(*partition_cols).parquet(out))
+    else:
+        df.write.mode("overwrite").parquet(out)

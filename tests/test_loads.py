@@ -6,7 +6,6 @@ import glob
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from starloom.sinks import files, loads
 
