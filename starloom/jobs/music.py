@@ -467,7 +467,7 @@ FROM listen_log WHERE page = 'NextSong' AND length IS NULL
 def relational_star(log: DataFrame, cat: DataFrame, with_ids: bool = True) -> dict[str, DataFrame]:
     """The five tables of the relational music star, built lazily (ids force one job)."""
     fact = (music.songplays_relational(log, cat) if with_ids else
-            music._fact_select(matching.lookup_first_song(ev.plays(log), cat), epoch_millis("ts")))
+            music.fact_columns(matching.lookup_first_song(ev.plays(log), cat), epoch_millis("ts")))
     return {
         "songplays": fact,
         "users": music.users_latest_level(log),

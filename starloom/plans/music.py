@@ -36,7 +36,8 @@ USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 WEEKDAYS = {"monday0": weekday_monday0, "sunday0": weekday_sunday0, "sunday1": weekday_sunday1}
 
 
-def _fact_select(df: DataFrame, start_time, id_col=None) -> DataFrame:
+def fact_columns(df: DataFrame, start_time, id_col=None) -> DataFrame:
+    """Project matched plays to the fact's columns; ``id_col`` becomes ``songplay_id``."""
     cols = [
         start_time.alias("start_time"), user_id("userId").alias("user_id"), F.col("level"),
         F.col("song_id"), F.col("artist_id"), F.col("sessionId").cast("long").alias("session_id"),
@@ -71,21 +72,27 @@ def songplays_warehouse(log: DataFrame, catalog: DataFrame) -> DataFrame:
     matched = matching.join_title_artist(ev.plays(log), catalog)
     rows = matched.select(*EVENT_ORDER, "userId", "level", "song_id", "artist_id", "location", "userAgent")
     numbered = dense_ids(rows, EVENT_ORDER + ["song_id", "artist_id"], id_col="songplay_id", base=0)
-    return _fact_select(numbered, epoch_seconds("ts"), F.col("songplay_id"))
+    return fact_columns(numbered, epoch_seconds("ts"), F.col("songplay_id"))
 
 
 def songplays_daily(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays left-joined on (title, artist, whole seconds); MD5 ids shared by fan-out and copies."""
     matched = matching.join_title_artist_seconds(ev.plays(log), catalog)
     start = epoch_seconds("ts")
-    return _fact_select(matched, start, play_hash_id("sessionId", start))
+    return fact_columns(matched, start, play_hash_id("sessionId", start))
 
 
 def songplays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct plays paired with every song by an artist of that name; ids unique with gaps."""
-    paired = matching.join_artist_only(ev.plays(log), catalog)
+    """Distinct plays paired with every song by an artist of that name; ids unique with gaps.
+
+    Copies of one event are identical, so plays are reduced to the fact's
+    columns (and the event key) before de-duplication.
+    """
+    plays = ev.plays(log).select("ts", "userId", "level", "sessionId", "itemInSession", "location",
+                                 "userAgent", "artist")
+    paired = matching.join_artist_only(plays, catalog)
     start = epoch_millis("ts")
-    fact = _fact_select(paired, start, unique_ids())
+    fact = fact_columns(paired, start, unique_ids())
     return fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
 
 

@@ -12,16 +12,25 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: list[str], only_present: bool = False) -> None:
+def write_partitioned(df: DataFrame, path: str, cols: list[str], only_present: bool = False,
+                      fine_grained: bool = False) -> None:
     """Write ``df`` as Parquet in one folder per value of ``cols``.
 
-    Rows are rebalanced on the partition columns first, so each folder gets few
-    files, while AQE still splits a folder that holds a very large share of the
-    rows.  With ``only_present`` the partitions present in ``df`` are replaced
-    and all others stay as they were (dynamic partition overwrite);
-    otherwise the whole table is replaced.
+    Coarse folders (such as year and month) are filled through a rebalance on
+    the partition columns: AQE splits a folder holding a very large share of
+    the rows into several files and merges small ones.  Fine-grained folders
+    (``fine_grained``, such as one per artist) are hash-partitioned on the
+    columns instead, so each folder is written by exactly one task and the
+    many small folders are spread over all tasks.  With ``only_present`` the
+    partitions present in ``df`` are replaced and all others stay as they
+    were (dynamic partition overwrite); otherwise the whole table is replaced.
     """
-    writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
+    if fine_grained:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = df.repartition(n, *[F.col(c) for c in cols])
+    else:
+        spread = df.hint("rebalance", *cols)
+    writer = spread.write.mode("overwrite").partitionBy(*cols)
     if only_present:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
