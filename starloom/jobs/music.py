@@ -691,3 +691,59 @@ SELECT sessionId AS session_id,
   make_timestamp(min(ts) * 1000) AS first_event, make_timestamp(max(ts) * 1000) AS last_event
 FROM listen_log GROUP BY sessionId
 """
+
+
+# ------------------------------------------------------------ the fact in each load style
+
+def songplays_relational_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relational fact: one row per play, first exact match, dense ids 1..N in event order."""
+    log, cat = _inputs(spark, data_dir, "listen_log", "song_catalog")
+    return music.songplays_relational(log, cat)
+
+
+SONGPLAYS_RELATIONAL_FACT_SQL = f"""
+WITH {_FIRST_MATCH_CTE}
+SELECT CAST(row_number() OVER (ORDER BY p.ts, p.sessionId, p.itemInSession) AS BIGINT) AS songplay_id,
+  make_timestamp(p.ts * 1000) AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id, p.level,
+  b.song_id, b.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM listen_log p LEFT JOIN best2 b ON p.song = b.title AND p.artist = b.artist_name AND p.length = b.duration
+WHERE p.page = 'NextSong'
+"""
+
+
+def songplays_warehouse_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse fact: plays paired with every (title, artist) catalog row, ids 0..N-1, second times."""
+    log, cat = _inputs(spark, data_dir, "listen_log", "song_catalog")
+    return music.songplays_warehouse(log, cat)
+
+
+SONGPLAYS_WAREHOUSE_FACT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY p.ts, p.sessionId, p.itemInSession, c.song_id, c.artist_id) - 1
+         AS BIGINT) AS songplay_id,
+  make_timestamp((p.ts // 1000) * 1000000) AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id, p.level,
+  c.song_id, c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM listen_log p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
+WHERE p.page = 'NextSong'
+"""
+
+
+def songplays_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily-load fact over all plays: whole-second duration match, MD5 ids."""
+    log, cat = _inputs(spark, data_dir, "listen_log", "song_catalog")
+    return music.songplays_daily(log, cat)
+
+
+SONGPLAYS_DAILY_FACT_SQL = """
+SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime(p.st, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+  p.st AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id, p.level, c.song_id, c.artist_id,
+  p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM (SELECT *, make_timestamp((ts // 1000) * 1000000) AS st FROM listen_log WHERE page = 'NextSong') p
+LEFT JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
+  AND floor(p.length) = floor(c.duration)
+"""
+
+
+def songplays_lake_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lake fact: each distinct play with every song by an artist of that name; ids unique with gaps."""
+    log, cat = _inputs(spark, data_dir, "listen_log", "song_catalog")
+    return music.songplays_lake(log, cat)
