@@ -22,14 +22,19 @@ def dense_ids(df: DataFrame, order_cols: list, id_col: str = "id", base: int = 1
     same stored rows even if executors are lost.  A running sum over the
     counts (one row per partition, so the window and the broadcast stay tiny
     however large the data is) gives each partition its offset.
+
+    Identical rows (copies of one event) share a sort key; a per-row
+    tiebreaker taken before the shuffle is the last sort column, so even a
+    group of copies holding a large share of the rows is split over ranges.
     """
     from starloom.session import scratch_path
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [as_col(c) for c in order_cols]
+    order = [as_col(c) for c in order_cols] + [F.col("_tie")]
     path = scratch_path(spark, "numbered")
-    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-     .withColumn("_mid", F.monotonically_increasing_id())
+    (df.withColumn("_tie", F.monotonically_increasing_id())
+     .repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .withColumn("_mid", F.monotonically_increasing_id()).drop("_tie")
      .write.mode("overwrite").parquet(path))
     numbered = spark.read.parquet(path)
     part = F.shiftright(F.col("_mid"), _POS_BITS)

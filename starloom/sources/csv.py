@@ -15,18 +15,22 @@ def _text_schema(columns: list[str]) -> StructType:
 
 def read_csv_text(spark: SparkSession, paths, columns: list[str], sep: str = ",",
                   header_lines: int = 1, keep_empty: bool = True, recursive: bool = False,
-                  file_col: str | None = None, root: str | None = None) -> DataFrame:
+                  file_col: str | None = None, root: str | None = None,
+                  multiline: bool = True) -> DataFrame:
     """Read quoted CSV files as text columns, skipping ``header_lines`` lines of each file.
 
     Quoted fields may hold the separator, line breaks and doubled quotes;
     leading and trailing blanks are kept.  With ``keep_empty`` an empty field
-    is ``''`` (never NULL), otherwise it is NULL.  Each file is read whole by one
-    task (quoted line breaks make files unsplittable) and files are read in
-    parallel.  With ``file_col``, the file's path relative to ``root`` is added.
+    is ``''`` (never NULL), otherwise it is NULL.  With ``multiline`` (the safe
+    default) quoted fields may hold line breaks, so each file is read whole by
+    one task and files are read in parallel; when fields never hold line
+    breaks, ``multiline=False`` lets Spark split large files across tasks
+    (not possible with more than one header line, which needs whole files).
+    With ``file_col``, the file's path relative to ``root`` is added.
     """
     reader = (spark.read.schema(_text_schema(columns))
               .option("sep", sep).option("quote", '"').option("escape", '"')
-              .option("multiLine", True).option("mode", "PERMISSIVE")
+              .option("multiLine", multiline or header_lines > 1).option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if recursive:
         reader = reader.option("recursiveFileLookup", True)

@@ -50,3 +50,16 @@ def test_shuffle_partitions_are_sized_from_input(spark, data_root):
         assert size_shuffle_partitions(spark, [path], bytes_per_partition=1 << 40) == n   # never lowered
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_dense_ids_split_a_large_group_of_copies(spark):
+    # A third of the rows are copies of one event.
+    rows = [(5, 1, 1)] * 300 + [(ts, 2, ts) for ts in range(600)]
+    df = spark.createDataFrame(rows, "ts long, sid long, item long").repartition(3)
+    out = dense_ids(df, ["ts", "sid", "item"], partitions=6)
+    ids = sorted(r["id"] for r in out.collect())
+    assert ids == list(range(1, 901))
+    spread = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(6, "ts", "sid", "item", "_tie")
+              .where("ts = 5 AND sid = 1").select(F.spark_partition_id().alias("p")).distinct().count())
+    assert spread > 1

@@ -80,3 +80,10 @@ def test_delimited_file_keeps_text(spark, tmp_dir):
     _write(f"{tmp_dir}/d.csv", "City;State;count\nA;Greystone ;12\nB;;\n")
     rows = sorted(map(tuple, csv_src.read_delimited(spark, f"{tmp_dir}/d.csv", ";").collect()))
     assert rows == [("A", "Greystone ", "12"), ("B", None, None)]
+
+
+def test_csv_text_splittable_mode(spark, tmp_dir):
+    _write(f"{tmp_dir}/big.csv", "a,b\n" + "".join(f"{i},\"x,{i}\"\n" for i in range(2000)))
+    df = csv_src.read_csv_text(spark, f"{tmp_dir}/big.csv", ["a", "b"], multiline=False)
+    rows = df.collect()
+    assert len(rows) == 2000 and ("7", "x,7") in {tuple(r) for r in rows}
