@@ -312,13 +312,14 @@ EXPECTED_CODE_COUNTS = {"country": 289, "port": 660, "mode": 4, "visa": 3}
 
 
 def arrivals_star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the code tables and the fact against their expected counts."""
+    """Row counts of the code tables and the fact against their expected counts;
+    a mismatch raises, naming the table and both counts."""
     raw, lines = _inputs(spark, data_dir, "arrivals_raw", "label_lines")
     tables = {"country": labels.countries(lines), "port": labels.ports(lines),
               "mode": labels.modes(lines), "visa": labels.visas(lines),
               "immigration": arr.immigration_fact(raw)}
     expected = dict(EXPECTED_CODE_COUNTS, immigration=raw)
-    return quality.row_counts(tables, expected)
+    return quality.enforce(quality.row_counts(tables, expected), "row counts")
 
 
 ARRIVALS_STAR_ROW_COUNTS_SQL = f"""
