@@ -29,11 +29,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     their own).  In local mode, when nothing is set, a fresh folder is created
     and registered so that ``DataFrame.checkpoint()`` works too.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is None:
+        # A remote (Connect) session: the setting is all there is.
+        if configured:
+            return configured
+        if str(spark.conf.get("spark.master", "")).startswith("local"):
+            spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starloom-"))
+            return spark.conf.get("spark.checkpoint.dir")
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
@@ -58,22 +66,64 @@ def local_path(path: str) -> str:
     return path
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def _hadoop(spark: SparkSession, path: str):
+    sc = _context(spark)
+    if sc is None:
+        return None, None
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
+
+
+def _arrow(path: str):
+    import pyarrow.fs as pafs
+    if "://" not in path:
+        return pafs.LocalFileSystem(), local_path(path)
+    return pafs.FileSystem.from_uri(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through the Hadoop file system of the path (any URI scheme)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    """Existence check through the file system of the path (any URI scheme)."""
+    fs, jpath = _hadoop(spark, path)
+    if fs is not None:
+        return bool(fs.exists(jpath))
+    import pyarrow.fs as pafs
+    afs, inner = _arrow(path)
+    return afs.get_file_info(inner).type != pafs.FileType.NotFound
+
+
+def _listing(spark: SparkSession, path: str, recursive: bool = False) -> list[tuple[str, str, bool]]:
+    """(full path, name, is_dir) of the entries below ``path``."""
+    fs, jpath = _hadoop(spark, path)
+    if fs is not None:
+        if recursive:
+            it, out = fs.listFiles(jpath, True), []
+            while it.hasNext():
+                p = it.next().getPath()
+                out.append((p.toString(), p.getName(), False))
+            return out
+        return [(st.getPath().toString(), st.getPath().getName(), bool(st.isDirectory()))
+                for st in fs.listStatus(jpath)]
+    import pyarrow.fs as pafs
+    afs, inner = _arrow(path)
+    infos = afs.get_file_info(pafs.FileSelector(inner, recursive=recursive))
+    prefix = path[: len(path) - len(inner)] if path.endswith(inner) else ""
+    return [(prefix + i.path, i.base_name, i.type == pafs.FileType.Directory) for i in infos
+            if not (recursive and i.type == pafs.FileType.Directory)]
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     if not path_exists(spark, path):
         return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+    return sorted(name for _, name, is_dir in _listing(spark, path) if is_dir)
 
 
 # Row bound under which a join side is broadcast.  Sides are counted first, so
@@ -97,26 +147,15 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the files directly inside ``path`` (sorted)."""
     if not path_exists(spark, path):
         return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().toString() for st in fs.listStatus(jpath) if st.isFile())
+    return sorted(full for full, _, is_dir in _listing(spark, path) if not is_dir)
 
 
 def list_files_recursive(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Full paths of all files below ``path`` ending in ``suffix`` (file-system metadata only)."""
     if not path_exists(spark, path):
         return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(jpath, True)
-    out = []
-    while it.hasNext():
-        p = it.next().getPath()
-        if p.getName().endswith(suffix) and not p.getName().startswith((".", "_")):
-            out.append(p.toString())
-    return sorted(out)
+    return sorted(full for full, name, _ in _listing(spark, path, recursive=True)
+                  if name.endswith(suffix) and not name.startswith((".", "_")))
 
 
 def run_parallel(*tasks) -> list:
@@ -133,14 +172,21 @@ def run_parallel(*tasks) -> list:
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total size in bytes of the files below ``paths`` (file-system metadata only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     total = 0
     for p in paths:
-        jpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = jpath.getFileSystem(conf)
-        if fs.exists(jpath):
-            total += fs.getContentSummary(jpath).getLength()
+        fs, jpath = _hadoop(spark, p)
+        if fs is not None:
+            if fs.exists(jpath):
+                total += fs.getContentSummary(jpath).getLength()
+            continue
+        import pyarrow.fs as pafs
+        afs, inner = _arrow(p)
+        info = afs.get_file_info(inner)
+        if info.type == pafs.FileType.File:
+            total += info.size
+        elif info.type == pafs.FileType.Directory:
+            total += sum(i.size or 0 for i in afs.get_file_info(pafs.FileSelector(inner, recursive=True))
+                         if i.type == pafs.FileType.File)
     return int(total)
 
 

@@ -87,3 +87,19 @@ def test_csv_text_splittable_mode(spark, tmp_dir):
     df = csv_src.read_csv_text(spark, f"{tmp_dir}/big.csv", ["a", "b"], multiline=False)
     rows = df.collect()
     assert len(rows) == 2000 and ("7", "x,7") in {tuple(r) for r in rows}
+
+
+def test_file_helpers_without_a_jvm_gateway(spark, tmp_dir, monkeypatch):
+    from starloom import session
+    _write(f"{tmp_dir}/a/x.json", "{}\n")
+    _write(f"{tmp_dir}/a/b/y.json", "{}\n")
+    _write(f"{tmp_dir}/a/_SUCCESS", "")
+    with_jvm = (session.list_files_recursive(spark, f"{tmp_dir}/a", ".json"),
+                session.list_dirs(spark, f"{tmp_dir}/a"), session.input_bytes(spark, [f"{tmp_dir}/a"]))
+    monkeypatch.setattr(session, "_context", lambda s: None)
+    assert session.path_exists(spark, f"{tmp_dir}/a/x.json") and not session.path_exists(spark, f"{tmp_dir}/none")
+    without = (session.list_files_recursive(spark, f"{tmp_dir}/a", ".json"),
+               session.list_dirs(spark, f"{tmp_dir}/a"), session.input_bytes(spark, [f"{tmp_dir}/a"]))
+    assert [p.rsplit("/", 2)[-2:] for p in without[0]] == [p.rsplit("/", 2)[-2:] for p in with_jvm[0]]
+    assert without[1] == with_jvm[1] == ["b"]
+    assert without[2] == 6
