@@ -33,6 +33,14 @@ RECORD_ORDER = ["source_file", "year", "duration"]
 FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                 "session_id", "location", "user_agent"]
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
+
+# Table schemas of the star, for creating empty tables before append loads.
+FACT_SCHEMA = ("songplay_id bigint, start_time timestamp_ntz, user_id bigint, level string, song_id string, "
+               "artist_id string, session_id bigint, location string, user_agent string")
+USERS_SCHEMA = "user_id bigint, first_name string, last_name string, gender string, level string"
+SONGS_SCHEMA = "song_id string, title string, artist_id string, year int, duration double"
+ARTISTS_SCHEMA = "artist_id string, name string, location string, latitude double, longitude double"
+TIME_SCHEMA = "start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday int"
 WEEKDAYS = {"monday0": weekday_monday0, "sunday0": weekday_sunday0, "sunday1": weekday_sunday1}
 
 
