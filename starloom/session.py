@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -74,9 +75,15 @@ def _context(spark: SparkSession):
         return None
 
 
+def _is_local(path: str) -> bool:
+    scheme = re.match(r"^([A-Za-z][A-Za-z0-9+.-]+):", path)
+    return scheme is None or scheme.group(1).lower() == "file"
+
+
 def _hadoop(spark: SparkSession, path: str):
+    # Local paths are listed natively (one call instead of a JVM round trip per entry).
     sc = _context(spark)
-    if sc is None:
+    if sc is None or _is_local(path):
         return None, None
     jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
@@ -84,7 +91,7 @@ def _hadoop(spark: SparkSession, path: str):
 
 def _arrow(path: str):
     import pyarrow.fs as pafs
-    if "://" not in path:
+    if _is_local(path):
         return pafs.LocalFileSystem(), local_path(path)
     return pafs.FileSystem.from_uri(path)
 
