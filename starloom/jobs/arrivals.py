@@ -351,3 +351,41 @@ SELECT CAST(trunc(a.i94yr) AS INT) AS year, CAST(trunc(a.i94mon) AS INT) AS mont
 FROM arrivals_raw a JOIN dim d ON CAST(trunc(a.i94cit) AS INT) = d.cod_country
 GROUP BY 1, 2, 3
 """
+
+
+def overstays_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals that departed after their admitted-until date, per visa category label.
+
+    Only records with both dates known count; arrivals are reduced per visa
+    code before the code table is joined.  ``share`` is overstays over all
+    arrivals of the category that have both dates.
+    """
+    raw, lines = _inputs(spark, data_dir, "arrivals_raw", "label_lines")
+    from starloom.functions import whole_int
+    dated = raw.select(whole_int("i94visa").alias("cod_visa"), sas_date("depdate").alias("departed"),
+                       parse_mmddyyyy("dtaddto").alias("admitted_until")) \
+        .where(F.col("departed").isNotNull() & F.col("admitted_until").isNotNull())
+    per_code = dated.groupBy("cod_visa").agg(
+        F.count_if(F.col("departed") > F.col("admitted_until")).alias("overstays"),
+        F.count(F.lit(1)).alias("known"))
+    out = per_code.join(labels.visas(lines), "cod_visa").groupBy("visa").agg(
+        F.sum("overstays").cast("long").alias("overstays"), F.sum("known").cast("long").alias("known"))
+    return out.select("visa", "overstays", "known",
+                      F.round(F.col("overstays") / F.col("known"), 6).alias("share"))
+
+
+OVERSTAYS_BY_VISA_SQL = f"""
+WITH {LABEL_ENTRIES_CTE}, dim AS ({_VISA_DIM}),
+d AS (
+  SELECT CAST(trunc(i94visa) AS INT) AS cod_visa,
+         CAST(DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) AS DATE) AS departed,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END
+           AS admitted_until
+  FROM arrivals_raw)
+SELECT dim.visa, CAST(count(*) FILTER (WHERE departed > admitted_until) AS BIGINT) AS overstays,
+       CAST(count(*) AS BIGINT) AS known,
+       round(CAST(count(*) FILTER (WHERE departed > admitted_until) AS DOUBLE) / count(*), 6) AS share
+FROM d JOIN dim ON d.cod_visa = dim.cod_visa
+WHERE departed IS NOT NULL AND admitted_until IS NOT NULL
+GROUP BY dim.visa
+"""
