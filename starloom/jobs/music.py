@@ -747,3 +747,29 @@ def songplays_lake_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lake fact: each distinct play with every song by an artist of that name; ids unique with gaps."""
     log, cat = _inputs(spark, data_dir, "listen_log", "song_catalog")
     return music.songplays_lake(log, cat)
+
+
+def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every switch of a user's level between consecutive plays, with its time.
+
+    Plays are ordered per user by (ts, sessionId, itemInSession); copies of one
+    event are adjacent and never count as a change.
+    """
+    from starloom.operators.ordered import value_changes
+    (log,) = _inputs(spark, data_dir, "listen_log")
+    rows = ev.plays(log).where(F.col("userId") != F.lit("")).select(
+        F.col("userId").try_cast("long").alias("user_id"), *music.EVENT_ORDER, "level")
+    changes = value_changes(rows.where(F.col("user_id").isNotNull()), "user_id", music.EVENT_ORDER, "level")
+    return changes.select("user_id", epoch_millis("ts").alias("changed_at"),
+                          F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
+                          F.col("previous_level").alias("from_level"), F.col("level").alias("to_level"))
+
+
+LEVEL_CHANGES_SQL = """
+SELECT user_id, make_timestamp(ts * 1000) AS changed_at, sessionId AS session_id,
+       itemInSession AS item_in_session, prev AS from_level, level AS to_level
+FROM (SELECT TRY_CAST(userId AS BIGINT) AS user_id, ts, sessionId, itemInSession, level,
+             lag(level) OVER (PARTITION BY TRY_CAST(userId AS BIGINT) ORDER BY ts, sessionId, itemInSession) AS prev
+      FROM listen_log WHERE page = 'NextSong' AND userId <> '' AND TRY_CAST(userId AS BIGINT) IS NOT NULL)
+WHERE prev IS NOT NULL AND prev <> level
+"""
