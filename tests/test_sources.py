@@ -103,3 +103,10 @@ def test_file_helpers_without_a_jvm_gateway(spark, tmp_dir, monkeypatch):
     assert [p.rsplit("/", 2)[-2:] for p in without[0]] == [p.rsplit("/", 2)[-2:] for p in with_jvm[0]]
     assert without[1] == with_jvm[1] == ["b"]
     assert without[2] == 6
+
+
+def test_relative_names_with_blanks_and_plus(spark, tmp_dir):
+    root = f"{tmp_dir}/raw files"
+    _write(f"{root}/song data/a+b c.json", '{"song_id": "S1"}\n')
+    df = json_src.read_json_tree(spark, root, SONG_SCHEMA)
+    assert df.first()["source_file"] == "song data/a+b c.json"
