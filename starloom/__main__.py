@@ -42,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    run.add_argument("--size-shuffles", action="store_true",
+                     help="raise spark.sql.shuffle.partitions to about 256 MB of input per partition")
     for name in ("relational", "warehouse"):
         s = sub.add_parser(name, help=f"load the {name} music star from raw files")
         s.add_argument("--songs", required=True)
@@ -80,6 +82,9 @@ def main(argv: list[str] | None = None) -> int:
     from starloom.schemas import read_table
     spark = SparkSession.builder.appName(f"starloom {args.command}").getOrCreate()
     if args.command == "run":
+        if args.size_shuffles:
+            from starloom.session import size_shuffle_partitions
+            size_shuffle_partitions(spark, [args.data_dir])
         df = ready_jobs()[args.job](spark, args.data_dir)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
