@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen job or pipeline; returns the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, fn in sorted(ready_jobs().items()):

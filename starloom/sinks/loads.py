@@ -96,6 +96,7 @@ class Snapshots:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
+        """Numbers of the committed snapshots (those with a success marker), ascending."""
         out = []
         for name in list_dirs(self.spark, self.root):
             if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
@@ -103,13 +104,16 @@ class Snapshots:
         return sorted(out)
 
     def current_version(self) -> int | None:
+        """The newest committed snapshot number, or None before the first commit."""
         v = self.versions()
         return v[-1] if v else None
 
     def path(self, version: int) -> str:
+        """Folder of snapshot ``version``."""
         return f"{self.root}/v={version}"
 
     def read(self, version: int | None = None) -> DataFrame | None:
+        """Rows of snapshot ``version`` (default: the current one), or None when there is none."""
         version = self.current_version() if version is None else version
         return None if version is None else self.spark.read.parquet(self.path(version))
 
