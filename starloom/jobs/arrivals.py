@@ -389,3 +389,22 @@ FROM d JOIN dim ON d.cod_visa = dim.cod_visa
 WHERE departed IS NOT NULL AND admitted_until IS NOT NULL
 GROUP BY dim.visa
 """
+
+
+def port_traffic_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per port label and travel mode label (unlisted ports or modes drop out)."""
+    raw, lines = _inputs(spark, data_dir, "arrivals_raw", "label_lines")
+    from starloom.functions import whole_int
+    per_code = raw.groupBy(F.col("i94port").alias("cod_port"), whole_int("i94mode").alias("cod_mode")) \
+        .agg(F.count(F.lit(1)).alias("total"))
+    return (per_code.join(labels.ports(lines), "cod_port").join(labels.modes(lines), "cod_mode")
+            .select("cod_port", "port", "mode", F.col("total").cast("long").alias("total")))
+
+
+PORT_TRAFFIC_BY_MODE_SQL = f"""
+WITH {LABEL_ENTRIES_CTE}, ports AS ({_PORT_DIM}), modes AS ({_MODE_DIM})
+SELECT a.i94port AS cod_port, p.port, m.mode, CAST(count(*) AS BIGINT) AS total
+FROM arrivals_raw a JOIN ports p ON a.i94port = p.cod_port
+JOIN modes m ON CAST(trunc(a.i94mode) AS INT) = m.cod_mode
+GROUP BY a.i94port, p.port, m.mode
+"""

@@ -773,3 +773,35 @@ FROM (SELECT TRY_CAST(userId AS BIGINT) AS user_id, ts, sessionId, itemInSession
       FROM listen_log WHERE page = 'NextSong' AND userId <> '' AND TRY_CAST(userId AS BIGINT) IS NOT NULL)
 WHERE prev IS NOT NULL AND prev <> level
 """
+
+
+def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user the longest run of consecutive UTC days with at least one play.
+
+    Plays are first reduced to distinct (user, day) pairs, so the per-user
+    window below holds at most one row per day of the data, however many
+    plays a user has.  Consecutive days share ``day - position``.
+    """
+    from pyspark.sql import Window
+    (log,) = _inputs(spark, data_dir, "listen_log")
+    days = (ev.plays(log).where(F.col("userId") != F.lit(""))
+            .select(F.col("userId").try_cast("long").alias("user_id"),
+                    F.to_date(epoch_millis("ts")).alias("day"))
+            .where(F.col("user_id").isNotNull()).distinct())
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    islands = days.withColumn("_island", F.date_sub(F.col("day"), position))
+    runs = islands.groupBy("user_id", "_island").agg(F.count(F.lit(1)).alias("days"),
+                                                     F.min("day").alias("first_day"))
+    best = runs.groupBy("user_id").agg(F.max(F.struct("days", F.col("first_day"))).alias("_b"))
+    return best.select("user_id", F.col("_b.days").cast("long").alias("longest_streak_days"),
+                       F.col("_b.first_day").alias("streak_start"))
+
+
+LISTENING_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT TRY_CAST(userId AS BIGINT) AS user_id, CAST(make_timestamp(ts * 1000) AS DATE) AS day
+           FROM listen_log WHERE page = 'NextSong' AND userId <> '' AND TRY_CAST(userId AS BIGINT) IS NOT NULL),
+i AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS island FROM d),
+r AS (SELECT user_id, island, count(*) AS days, min(day) AS first_day FROM i GROUP BY user_id, island)
+SELECT user_id, CAST(days AS BIGINT) AS longest_streak_days, first_day AS streak_start FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY days DESC, first_day DESC) AS k FROM r) WHERE k = 1
+"""
