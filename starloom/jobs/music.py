@@ -805,3 +805,38 @@ r AS (SELECT user_id, island, count(*) AS days, min(day) AS first_day FROM i GRO
 SELECT user_id, CAST(days AS BIGINT) AS longest_streak_days, first_day AS streak_start FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY days DESC, first_day DESC) AS k FROM r) WHERE k = 1
 """
+
+
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, idle time between consecutive sessions: number of gaps and min / mean / max seconds.
+
+    A session spans its logged-in events' first to last ``ts``; sessions are
+    ordered per user by start.  Events are reduced to one row per session
+    first, and consecutive sessions are paired by global numbering and a join
+    on unique ids, so a user with very many sessions is still split over tasks.
+    A negative gap means two sessions overlapped.
+    """
+    from starloom.operators.ordered import with_previous
+    (log,) = _inputs(spark, data_dir, "listen_log")
+    sessions = (log.where(F.col("userId") != F.lit(""))
+                .select(F.col("userId").try_cast("long").alias("user_id"), "sessionId", "ts")
+                .where(F.col("user_id").isNotNull())
+                .groupBy("user_id", "sessionId").agg(F.min("ts").alias("start_ms"), F.max("ts").alias("end_ms")))
+    paired = with_previous(sessions, "user_id", ["start_ms", "sessionId"], ["end_ms"])
+    gaps = paired.where(F.col("previous_end_ms").isNotNull()).select(
+        "user_id", ((F.col("start_ms") - F.col("previous_end_ms")) / 1000.0).alias("gap_s"))
+    return gaps.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("gaps"), F.min("gap_s").alias("min_gap_s"),
+        F.round(F.avg("gap_s"), 3).alias("mean_gap_s"), F.max("gap_s").alias("max_gap_s"))
+
+
+SESSION_GAPS_SQL = """
+WITH s AS (SELECT TRY_CAST(userId AS BIGINT) AS user_id, sessionId, min(ts) AS start_ms, max(ts) AS end_ms
+           FROM listen_log WHERE userId <> '' AND TRY_CAST(userId AS BIGINT) IS NOT NULL
+           GROUP BY 1, 2),
+g AS (SELECT user_id, (start_ms - lag(end_ms) OVER (PARTITION BY user_id ORDER BY start_ms, sessionId)) / 1000.0 AS gap_s
+      FROM s)
+SELECT user_id, CAST(count(*) AS BIGINT) AS gaps, min(gap_s) AS min_gap_s, round(avg(gap_s), 3) AS mean_gap_s,
+       max(gap_s) AS max_gap_s
+FROM g WHERE gap_s IS NOT NULL GROUP BY user_id
+"""

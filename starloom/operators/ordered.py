@@ -32,3 +32,17 @@ def value_changes(df: DataFrame, key: str, order_cols: list[str], value: str,
     same_key = F.col(key).eqNullSafe(F.col("_prev_key"))
     return (joined.where(same_key & ~F.col(value).eqNullSafe(F.col(f"previous_{value}")))
             .select(key, *order_cols, *carry, f"previous_{value}", value))
+
+
+def with_previous(df: DataFrame, key: str, order_cols: list[str], cols: list[str]) -> DataFrame:
+    """Each row with ``previous_<col>`` for ``cols`` taken from the previous row of the same key.
+
+    A key's first row gets NULLs.  Same numbering and unique-id join as
+    ``value_changes``, so a key holding most rows is still split over tasks.
+    """
+    numbered = dense_ids(df, [key, *order_cols], id_col="_seq", base=0)
+    before = numbered.select((F.col("_seq") + 1).alias("_seq"), F.col(key).alias("_prev_key"),
+                             *[F.col(c).alias(f"previous_{c}") for c in cols])
+    joined = numbered.join(before, "_seq", "left")
+    same = F.col(key).eqNullSafe(F.col("_prev_key"))
+    return joined.select(*df.columns, *[F.when(same, F.col(f"previous_{c}")).alias(f"previous_{c}") for c in cols])

@@ -15,3 +15,13 @@ def test_value_changes_with_hot_key_copies_and_nulls(spark):
                 for t in range(50, 400, 50)]
     expected += [(2, 6, "free", None), (2, 8, None, "paid")]
     assert got == sorted(expected, key=lambda x: (x[0], x[1]))
+
+
+def test_with_previous_pairs_consecutive_rows_per_key(spark):
+    from starloom.operators.ordered import with_previous
+    rows = [(1, t, t * 10) for t in range(300)] + [(2, 5, 50), (2, 9, 90), (3, 1, 10)]
+    df = spark.createDataFrame(rows, "k long, t long, v long").repartition(4)
+    got = {(r["k"], r["t"]): r["previous_v"] for r in with_previous(df, "k", ["t"], ["v"]).collect()}
+    assert got[(1, 0)] is None and got[(1, 299)] == 2980 and got[(1, 150)] == 1490
+    assert got[(2, 5)] is None and got[(2, 9)] == 50 and got[(3, 1)] is None
+    assert len(got) == len(rows)
