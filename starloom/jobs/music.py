@@ -840,3 +840,29 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS gaps, min(gap_s) AS min_gap_s, round
        max(gap_s) AS max_gap_s
 FROM g WHERE gap_s IS NOT NULL GROUP BY user_id
 """
+
+
+def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist and month: plays matched to the artist's songs and distinct logged-in listeners.
+
+    Songs are matched as in the relational star (first exact title, artist and
+    duration match); the distinct count groups by (artist, month, user) first,
+    so a very popular artist is reduced before its final group.
+    """
+    log, cat = _inputs(spark, data_dir, "listen_log", "song_catalog")
+    matched = matching.lookup_first_song(ev.plays(log), cat).where(F.col("artist_id").isNotNull())
+    rows = matched.select("artist_id", F.date_format(epoch_millis("ts"), "yyyy-MM").alias("month"),
+                          F.col("userId").try_cast("long").alias("user_id"))
+    per_user = rows.groupBy("artist_id", "month", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("artist_id", "month").agg(
+        F.sum("n").cast("long").alias("plays"), F.count("user_id").alias("listeners"))
+
+
+ARTIST_REACH_SQL = f"""
+WITH {_FIRST_MATCH_CTE}
+SELECT b.artist_id, strftime(make_timestamp(p.ts * 1000), '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS plays,
+       CAST(count(DISTINCT TRY_CAST(p.userId AS BIGINT)) AS BIGINT) AS listeners
+FROM listen_log p JOIN best2 b ON p.song = b.title AND p.artist = b.artist_name AND p.length = b.duration
+WHERE p.page = 'NextSong'
+GROUP BY 1, 2
+"""
