@@ -866,3 +866,37 @@ FROM listen_log p JOIN best2 b ON p.song = b.title AND p.artist = b.artist_name
 WHERE p.page = 'NextSong'
 GROUP BY 1, 2
 """
+
+
+def churned_paid_users(spark: SparkSession, data_dir: str, quiet_days: int = 30) -> DataFrame:
+    """Paid users whose last play is followed by at least ``quiet_days`` without any play
+    before the data ends, counted per month of that last play.
+
+    Each user's last play (by ts, sessionId, itemInSession) comes from one
+    aggregation; the data's end is a one-row aggregate used as a literal.
+    """
+    from starloom.operators.selection import last_by
+    (log,) = _inputs(spark, data_dir, "listen_log")
+    plays = ev.plays(log).where(F.col("userId") != F.lit("")).select(
+        F.col("userId").try_cast("long").alias("user_id"), *music.EVENT_ORDER, "level")
+    last = last_by(plays.where(F.col("user_id").isNotNull()), ["user_id"], music.EVENT_ORDER, ["ts", "level"])
+    end = plays.agg(F.max("ts")).first()[0]
+    if end is None:
+        return spark.createDataFrame([], "month string, churned_paid_users bigint")
+    cutoff = end - quiet_days * 86_400_000
+    churned = last.where((F.col("level") == "paid") & (F.col("ts") <= F.lit(cutoff)))
+    return churned.groupBy(F.date_format(epoch_millis("ts"), "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("churned_paid_users"))
+
+
+CHURNED_PAID_USERS_SQL = """
+WITH p AS (SELECT TRY_CAST(userId AS BIGINT) AS user_id, ts, sessionId, itemInSession, level FROM listen_log
+           WHERE page = 'NextSong' AND userId <> ''),
+last AS (SELECT user_id, ts, level FROM (
+           SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
+                                        level DESC) AS r
+           FROM p WHERE user_id IS NOT NULL) WHERE r = 1)
+SELECT strftime(make_timestamp(ts * 1000), '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS churned_paid_users
+FROM last WHERE level = 'paid' AND ts <= (SELECT max(ts) FROM p) - 2592000000
+GROUP BY 1
+"""
