@@ -8,6 +8,9 @@
     python -m starloom daily --songs DIR --logs-base DIR --out DIR --date YYYY-MM-DD
     python -m starloom backfill --tables DIR --logs-base DIR --out DIR --start YYYY-MM-DD --end YYYY-MM-DD
     python -m starloom immigration --tables DIR --out DIR
+    python -m starloom stream-plays --logs-glob GLOB --tables DIR --out DIR --checkpoint DIR [--available-now]
+    python -m starloom stream-users --logs-glob GLOB --out DIR --checkpoint DIR [--available-now]
+    python -m starloom stream-sessions --csv-glob GLOB --out DIR --checkpoint DIR [--available-now]
 
 The same works under ``spark-submit``; the session takes its settings
 (master, ``spark.checkpoint.dir``, shuffle partitions) from there.
@@ -68,6 +71,17 @@ def _parser() -> argparse.ArgumentParser:
     imm = sub.add_parser("immigration", help="build the arrivals star from the tables")
     imm.add_argument("--tables", required=True)
     imm.add_argument("--out", required=True)
+    for name, src, what in (("stream-plays", "--logs-glob", "append fact rows of arriving log files"),
+                            ("stream-users", "--logs-glob", "keep the user table current from arriving log files"),
+                            ("stream-sessions", "--csv-glob", "keep the session-keyed plays current from arriving CSV files")):
+        st = sub.add_parser(name, help=what)
+        st.add_argument(src, required=True)
+        st.add_argument("--out", required=True)
+        st.add_argument("--checkpoint", required=True)
+        st.add_argument("--max-files", type=int, default=1000)
+        st.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+        if name == "stream-plays":
+            st.add_argument("--tables", required=True, help="folder holding song_catalog.parquet")
     return p
 
 
@@ -103,6 +117,19 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "backfill":
         catalog = read_table(spark, args.tables, "song_catalog")
         print(pipelines.backfill_play_months(spark, catalog, args.logs_base, args.out, args.start, args.end))
+    elif args.command.startswith("stream-"):
+        from starloom.streaming import ingest
+        if args.command == "stream-plays":
+            q = ingest.ingest_plays(spark, args.logs_glob, read_table(spark, args.tables, "song_catalog"), args.out,
+                                    args.checkpoint, args.max_files, args.available_now)
+        elif args.command == "stream-users":
+            q = ingest.upsert_users(spark, args.logs_glob, args.out, args.checkpoint, args.max_files,
+                                    args.available_now)
+        else:
+            q = ingest.upsert_session_plays(spark, args.csv_glob, args.out, args.checkpoint, args.max_files,
+                                            args.available_now)
+        if not args.available_now:
+            q.awaitTermination()
     elif args.command == "immigration":
         raw, lines, cities = (read_table(spark, args.tables, n)
                               for n in ("arrivals_raw", "label_lines", "city_demographics"))

@@ -19,3 +19,18 @@ def test_run_writes_a_job_result(spark, data_root, tmp_dir):
 def test_immigration_pipeline(spark, data_root, tmp_dir, capsys):
     assert main(["immigration", "--tables", f"{data_root}/sf0.001", "--out", f"{tmp_dir}/star"]) == 0
     assert spark.read.parquet(f"{tmp_dir}/star/immigration").count() > 0
+
+
+def test_stream_users_available_now(spark, tmp_dir):
+    import json
+    import os
+    from starloom.streaming import ingest
+    os.makedirs(f"{tmp_dir}/src/log_data/2025/1")
+    with open(f"{tmp_dir}/src/log_data/2025/1/2025-01-01-events.json", "w") as fh:
+        # Invented play event.
+        fh.write(json.dumps({"ts": 1, "userId": "7", "sessionId": 1, "itemInSession": 0, "page": "NextSong",
+                             "level": "paid", "firstName": "Ann", "lastName": "Lee", "gender": "F"}) + "\n")
+    args = ["stream-users", "--logs-glob", f"{tmp_dir}/src/log_data/*/*/*.json", "--out", f"{tmp_dir}/users",
+            "--checkpoint", f"{tmp_dir}/chk", "--available-now"]
+    assert main(args) == 0 and main(args) == 0
+    assert [tuple(r) for r in ingest.read_users(spark, f"{tmp_dir}/users").collect()] == [(7, "Ann", "Lee", "F", "paid")]
