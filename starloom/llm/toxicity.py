@@ -8,7 +8,7 @@ seeing the same thing do not count twice.  Its posterior labels train a linear c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -76,7 +76,17 @@ def telling_stems(rows: DataFrame, most: int = MAX_STEMS) -> list[str]:
         missed > 0, missed * F.log((1 - share) / (1 - base))).otherwise(0.0)
     chance = float(np.log(max(counts.count(), 1)) + EVIDENCE)
     chosen = counts.where("hits > 0").where(share > 0.5).withColumn("gain", gain).where(F.col("gain") > chance)
-    return [r["stem"] for r in chosen.orderBy(F.desc("gain"), "stem").limit(most).collect()]
+    ranked = chosen.orderBy(F.desc("gain"), F.desc(F.length("stem")), "stem").limit(10 * most).collect()
+    return apart([r["stem"] for r in ranked])[:most]
+
+
+def apart(stems: Iterable[str]) -> list[str]:
+    """The stems in order, without those that begin like an earlier one or that an earlier one begins with."""
+    kept: list[str] = []
+    for stem in stems:
+        if not any(stem.startswith(k) or k.startswith(stem) for k in kept):
+            kept.append(stem)
+    return kept
 
 
 def label_posterior(fired: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -123,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             .select("toxic", "text").mapInArrow(_stem_rows, "toxic int, trace long, stems array<string>")
             .groupBy("trace").agg(F.max_by("toxic", F.struct("toxic", "stems")).alias("toxic"),
                                   F.max_by("stems", F.struct("toxic", "stems")).alias("stems")).checkpoint())
-    voters = tuple(dict.fromkeys([*telling_stems(rows), *INSULTS]))
+    voters = tuple(apart([*telling_stems(rows), *INSULTS]))
     slots = F.array(*map(F.lit, voters))
     seen = rows.select("toxic", F.array_intersect("stems", slots).alias("stems")).orderBy("trace").collect()
     place = {v: i for i, v in enumerate(voters)}
