@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from starloom.session import checkpoint_root
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 CELL_PIECES = 100_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 TEXTS_AT_ONCE = 1000
 SIGNS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
 #: Signs that stand together are encoded together, and so are the marks of special tokens.
@@ -92,6 +93,12 @@ class WordIds:
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One cache per worker process, which later tasks go on using."""
+    return WordIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
                  capacity: int = CAPACITY) -> DataFrame:
     """Every document's ids and the end mark, cut into pieces of ``capacity`` ids; null counts as empty.
@@ -103,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         for batch in batches:
             rows = []
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
