@@ -10,7 +10,8 @@ from starloom.operators import events as ev
 from starloom.plans import arrivals as arr
 from starloom.plans import quality
 from starloom.schemas import read_table
-from starloom.session import use_utc
+from starloom.session import scratch_path, use_utc
+from starloom.sinks import loads
 from starloom.sources import labels
 
 
@@ -253,7 +254,9 @@ FROM arrivals_raw a JOIN dim d ON a.i94port = d.cod_port
 def state_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population sums per (state_code, state) over every city row."""
     (cities,) = _inputs(spark, data_dir, "city_demographics")
-    return arr.state_demographics(cities)
+    path = scratch_path(spark, "demographics")
+    loads.load_replace(arr.state_demographics(cities), path)
+    return spark.read.parquet(path)
 
 
 STATE_DEMOGRAPHICS_SQL = """

@@ -9,6 +9,8 @@ from starloom.functions import text_to_double, text_to_int, text_to_long
 from starloom.operators import events as ev
 from starloom.plans import keyed
 from starloom.schemas import read_table
+from starloom.session import scratch_path
+from starloom.sinks import files
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,10 @@ PLAYS_BY_SESSION_TABLE_SQL = f"SELECT * FROM {_CSV_PLAYS}"
 
 def plays_by_user_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged-in plays keyed by (user_id, session_id, item_in_session)."""
-    return keyed.plays_by_user_session(_events(spark, data_dir))
+    path = scratch_path(spark, "plays-by-user-session")
+    files.write_clustered(keyed.plays_by_user_session(_events(spark, data_dir)), path,
+                          ["user_id", "session_id"], keyed.USER_SESSION_KEY)
+    return spark.read.parquet(path)
 
 
 _USER_PLAYS = """(SELECT DISTINCT TRY_CAST(userId AS BIGINT) AS user_id,
@@ -70,7 +75,9 @@ PLAYS_BY_USER_SESSION_TABLE_SQL = f"SELECT * FROM {_USER_PLAYS}"
 
 def listeners_by_song_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (song_title, user_id) with the names of the user's latest play of it."""
-    return keyed.listeners_by_song(_events(spark, data_dir))
+    path = scratch_path(spark, "listeners-by-song")
+    files.write_clustered(keyed.listeners_by_song(_events(spark, data_dir)), path, ["song_title"], keyed.LISTENER_KEY)
+    return spark.read.parquet(path)
 
 
 _LISTENERS = """(SELECT song_title, user_id, user_first_name, user_last_name FROM (

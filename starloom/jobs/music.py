@@ -14,7 +14,8 @@ from starloom.operators import matching
 from starloom.operators.selection import any_by, distinct_rows as _distinct
 from starloom.plans import music, quality
 from starloom.schemas import read_table
-from starloom.session import use_utc
+from starloom.session import scratch_path, use_utc
+from starloom.sinks import loads
 
 
 def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -131,9 +132,11 @@ ORDER BY weekday_number
 # ------------------------------------------------------------ dimensions
 
 def songs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Song dimension: one row per song id from its first record, duration as decimal(18,5)."""
+    """Stored song dimension: one row per song id from its first record, duration as decimal(18,5)."""
     (cat,) = _inputs(spark, data_dir, "song_catalog")
-    return music.songs_first(cat)
+    path = scratch_path(spark, "songs")
+    loads.insert_new_keys(music.songs_first(cat), path, ["song_id"], [])
+    return spark.read.parquet(path)
 
 
 SONGS_DIMENSION_SQL = """
@@ -145,9 +148,11 @@ SELECT song_id, title, artist_id, year, CAST(duration AS DECIMAL(18,5)) AS durat
 
 
 def artists_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artist dimension: one row per artist id from its first record."""
+    """Stored artist dimension: one row per artist id from its first record."""
     (cat,) = _inputs(spark, data_dir, "song_catalog")
-    return music.artists_first(cat)
+    path = scratch_path(spark, "artists")
+    loads.insert_new_keys(music.artists_first(cat), path, ["artist_id"], [])
+    return spark.read.parquet(path)
 
 
 ARTISTS_DIMENSION_SQL = """

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.session import path_exists
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace whatever ``path`` holds with ``df`` as unpartitioned Parquet."""
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: list[str], only_present: bool = False,
+def write_partitioned(df: DataFrame, path: str, cols: list[str], replaced: list[tuple] | None = None,
                       fine_grained: bool = False) -> None:
     """Write ``df`` as Parquet in one folder per value of ``cols``.
 
@@ -21,9 +23,10 @@ def write_partitioned(df: DataFrame, path: str, cols: list[str], only_present: b
     the rows into several files and merges small ones.  Fine-grained folders
     (``fine_grained``, such as one per artist) are hash-partitioned on the
     columns instead, so each folder is written by exactly one task and the
-    many small folders are spread over all tasks.  With ``only_present`` the
-    partitions present in ``df`` are replaced and all others stay as they
-    were (dynamic partition overwrite); otherwise the whole table is replaced.
+    many small folders are spread over all tasks.  ``replaced`` lists the
+    partitions (values of ``cols``) that ``df`` holds anew: one without rows in
+    ``df`` ends up empty, and all others stay as they were.  Without it the
+    whole table is replaced.
     """
     if fine_grained:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -31,9 +34,15 @@ def write_partitioned(df: DataFrame, path: str, cols: list[str], only_present: b
     else:
         spread = df.hint("rebalance", *cols)
     writer = spread.write.mode("overwrite").partitionBy(*cols)
-    if only_present:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    if replaced is None:
+        writer.parquet(path)
+        return
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    filled = {tuple(r) for r in df.select(*cols).distinct().collect()}
+    for values in set(replaced) - filled:
+        folder = "/".join([path.rstrip("/"), *(f"{c}={v}" for c, v in zip(cols, values))])
+        if path_exists(df.sparkSession, folder):
+            df.drop(*cols).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

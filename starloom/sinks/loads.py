@@ -26,7 +26,7 @@ def load_append(df: DataFrame, path: str, target_schema: StructType | None = Non
     schema = target_schema or spark.read.parquet(path).schema
     if len(schema.fields) != len(df.columns):
         raise ValueError(f"append needs {len(schema.fields)} columns, got {len(df.columns)}")
-    aligned = df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+    aligned = df.toDF(*schema.fieldNames()).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     aligned.write.mode("append").parquet(path)
 
 
@@ -42,12 +42,13 @@ def insert_new_keys(batch: DataFrame, path: str, keys: list[str], order_cols: li
     ``order_cols`` order the rows inside the batch (they need not be stored);
     ``columns`` are the stored columns (default: all of the batch).  Stored rows
     never change, so per key the stored row is the first one of the earliest
-    batch holding it, and reloading a batch adds nothing.
+    batch holding it, and reloading a batch adds nothing.  Rows with a NULL key
+    are left out.
     """
     spark = batch.sparkSession
     columns = columns or batch.columns
     values = [c for c in columns if c not in keys]
-    first = first_by(batch, keys, list(order_cols) + values, values).select(*columns)
+    first = first_by(batch.dropna(subset=keys), keys, list(order_cols) + values, values).select(*columns)
     if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*keys)
         first = first.join(stored, keys, "left_anti")
@@ -88,6 +89,12 @@ def merge_replace_rows(stored: DataFrame | None, batch: DataFrame, keys: list[st
     return stored.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
 
 
+def committed_runs(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the ``run=<n>`` folders below ``root`` that were written to the end."""
+    return sorted(int(name[4:]) for name in list_dirs(spark, root)
+                  if name.startswith("run=") and path_exists(spark, f"{root}/{name}/_SUCCESS"))
+
+
 class Snapshots:
     """Versioned snapshots of one table under ``root/v=<n>``; the newest committed one is current."""
 

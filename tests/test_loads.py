@@ -69,7 +69,7 @@ def test_partitioned_refresh_leaves_other_partitions(spark, tmp_dir):
     files.write_partitioned(df, path, ["year", "month"])
     before = sorted(glob.glob(f"{path}/year=2025/month=1/*.parquet"))
     files.write_partitioned(spark.createDataFrame([(20, 2025, 2)], "id int, year int, month int"), path,
-                            ["year", "month"], only_present=True)
+                            ["year", "month"], replaced=[(2025, 2)])
     assert sorted(glob.glob(f"{path}/year=2025/month=1/*.parquet")) == before
     got = sorted(map(tuple, spark.read.parquet(path).collect()))
     assert got == [(1, 2025, 1), (3, 2025, 3), (20, 2025, 2)]
@@ -106,3 +106,18 @@ def test_csv_quoted_round_trip(spark, tmp_dir):
     assert '"He said ""hi"""' in text
     back = read_csv_text(spark, path, ["a", "b", "c", "d"])
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_reloaded_partition_without_rows_ends_up_empty(spark, tmp_dir):
+    path = f"{tmp_dir}/months"
+    df = spark.createDataFrame([(1, 2025, 1), (2, 2025, 2)], "id int, year int, month int")
+    files.write_partitioned(df, path, ["year", "month"])
+    files.write_partitioned(df.where("month > 2"), path, ["year", "month"], replaced=[(2025, 2)])
+    assert [r["id"] for r in spark.read.parquet(path).collect()] == [1]
+
+
+def test_append_by_position_takes_repeated_names(spark, tmp_dir):
+    path = f"{tmp_dir}/pairs"
+    spark.createDataFrame([(1, 2)], "x int, y int").write.parquet(path)
+    loads.load_append(spark.sql("SELECT 3 a, 4 a"), path)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, 2), (3, 4)]
