@@ -9,7 +9,6 @@ documents are settled side by side, and what each leaves open is settled in a tr
 from __future__ import annotations
 
 import zlib
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -57,8 +56,17 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
                     F.least(cap, F.col("level") * F.col("weight")).alias("target")))
 
 
-def settle(rows: pd.DataFrame, *, last: bool) -> pd.DataFrame:
-    """Exchange copies between the rows of one cell until at most one is fractional, or none if ``last``."""
+def settle(rows: pd.DataFrame) -> pd.DataFrame:
+    """Exchange copies between the rows of one cell until at most one is fractional."""
+    return _settled(rows, False)
+
+
+def settle_last(rows: pd.DataFrame) -> pd.DataFrame:
+    """Settle all rows of one cell; the last open one is rounded by chance."""
+    return _settled(rows, True)
+
+
+def _settled(rows: pd.DataFrame, last: bool) -> pd.DataFrame:
     rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable", ignore_index=True)
     copies, sizes = rows["copies"].to_numpy(float, copy=True), rows["size"].to_numpy(float)
     whole = np.floor(copies)
@@ -111,7 +119,7 @@ def copies_to_take(docs: DataFrame, size: Column, key: str = "doc_id", source: s
     settled: DataFrame | None = None
     while True:
         last = most <= 1
-        rows = rows.groupBy("source", "cell").applyInPandas(partial(settle, last=last), rows.schema)
+        rows = rows.groupBy("source", "cell").applyInPandas(settle_last if last else settle, rows.schema)
         if last:
             done = rows if settled is None else settled.unionByName(rows)
             return done.select("doc_id", "size", "source", "source_size", "target", F.col("copies").cast("int").alias("copies"))

@@ -76,9 +76,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """Every passage of at least ``min_words`` words that stands in more than one document.
 
-    Columns: doc_id, start and size (UTF-8 bytes), words, n_chunks, first_doc (smallest document holding the
-    passage's first chunk) and removable (the passage stands in a smaller document as well, so it can go
-    from this one).  Documents without such a passage, and null or empty texts, have no row.  A document
+    Columns: doc_id, start and size (UTF-8 bytes), words, n_chunks, first_doc (smallest document holding
+    any of its chunks) and removable (all of them stand in smaller documents as well, so the passage can
+    go from this one).  Documents without such a passage, and null or empty texts, have no row.  A document
     that comes twice under one key counts once.  The partial chunks at both ends are not
     part of the reported span, so it covers the shared text except for up to ``MAX_CHUNK`` bytes there.
     """
@@ -86,13 +86,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
               .where("first_doc < last_doc").drop("last_doc"))
     in_text = Window.partitionBy("doc_id").orderBy("start")
-    begins = F.coalesce(F.lag(F.col("start") + F.col("size")).over(in_text) != F.col("start"), F.lit(True))
+    removable = F.col("first_doc") < F.col("doc_id")
+    follows = (F.lag(F.col("start") + F.col("size")).over(in_text) == F.col("start")) & (
+        F.lag("removable").over(in_text) == F.col("removable"))
     runs = (chunks.join(shared, "digest").groupBy("doc_id", "start", "size", "words").agg(F.min("first_doc").alias("first_doc"))
-            .withColumn("begins", begins.cast("int"))
+            .withColumn("removable", removable)
+            .withColumn("begins", (~F.coalesce(follows, F.lit(False))).cast("int"))
             .withColumn("run", F.sum("begins").over(in_text)))
-    return (runs.groupBy("doc_id", "run")
+    return (runs.groupBy("doc_id", "run", "removable")
             .agg(F.min("start").alias("start"), F.sum("size").alias("size"), F.sum("words").alias("words"),
                  F.count("*").alias("n_chunks"),
-                 F.min_by("first_doc", "start").alias("first_doc"))
-            .where(F.col("words") >= min_words).drop("run")
-            .withColumn("removable", F.col("first_doc") < F.col("doc_id")))
+                 F.min("first_doc").alias("first_doc"))
+            .where(F.col("words") >= min_words).drop("run"))
