@@ -77,10 +77,22 @@ class Identifier:
         data = distinct_words(text).encode("utf-8", "replace") if isinstance(text, str) else b""
         if not data or not self.encoders:
             return UNKNOWN, 0.0, not data
-        blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-        sizes = sorted((sum(len(c.compress(b)) for b in blocks), order) for order, (_, c) in enumerate(self.encoders))
-        margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
-        return self.encoders[sizes[0][1]][0], margin, len(data) >= JUDGED_BYTES and margin < self.min_margin
+        sizes = self._sizes(data, BLOCK_BYTES)
+        if self._margin(sizes) < self.min_margin:  # sizes are whole bytes: look again before calling it a tie
+            sizes = [a + b for a, b in zip(sizes, self._sizes(data, BLOCK_BYTES // 12))]
+        margin = self._margin(sizes)
+        best = self.encoders[sizes.index(min(sizes))][0]
+        return best, margin, len(data) >= JUDGED_BYTES and margin < self.min_margin
+
+    def _sizes(self, data: bytes, block: int) -> list[int]:
+        parts = [data[i:i + block] for i in range(0, len(data), block)]
+        return [sum(len(c.compress(p)) for p in parts) for _, c in self.encoders]
+
+    @staticmethod
+    def _margin(sizes: list[int]) -> float:
+        """Relative distance of the smallest size to the next; 1 with a single language."""
+        least = sorted(sizes)[:2]
+        return 1 - least[0] / least[1] if len(least) > 1 else 1.0
 
 
 def identify_language(text: Column, dictionaries: list[Dictionary], min_margin: float = MIN_MARGIN) -> Column:
