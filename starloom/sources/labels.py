@@ -35,7 +35,7 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
     The whole file is one value, split into numbered lines; the file is small
     fixed reference data, and several files are read in parallel.
     """
-    raw = spark.read.option("wholetext", True).text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value"))
     lines = raw.select("file", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
     return lines.select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

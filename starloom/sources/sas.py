@@ -54,7 +54,7 @@ def read_sas(spark: SparkSession, path: str, schema: StructType, glob: str = "*.
                                 v = pd.to_numeric(chunk[c], errors="coerce").astype("float64")
                                 # Transport files store zero as IBM zero, which decodes to the
                                 # smallest IBM magnitude (about 5.4e-79); nothing real is that small.
-                                out[c] = v.mask(v.abs() < 6e-79, 0.0)
+                                out[c] = v.mask(v.abs() < 6e-79, 0.0) if kind == "xport" else v
                             else:
                                 s = chunk[c].astype("object")
                                 s = s.map(lambda v: v.decode(encoding) if isinstance(v, bytes) else v)

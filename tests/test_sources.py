@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from starloom.schemas import LOG_SCHEMA, SONG_SCHEMA
 from starloom.sources import csv as csv_src
 from starloom.sources import json as json_src
@@ -37,6 +39,20 @@ def test_csv_text_skips_n_header_lines_per_file(spark, tmp_dir):
     assert sorted(map(tuple, df.collect())) == sorted((str(i), str(j)) for i in range(3) for j in range(4))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_blank_header_lines_cost_no_data(spark, tmp_dir, multiline):
+    for i, header in enumerate(["a|b\r\n\r\n# third\r\n", "\r\n\r\n\r\n", "a|b\r\n# second\r\n# third\r\n"]):
+        _write(f"{tmp_dir}/f{i}.csv", header + "".join(f"{i}|{j}\r\n" for j in range(4000)))
+    want = sorted((str(i), str(j)) for i in range(3) for j in range(4000))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")      # several splits per file
+    try:
+        df = csv_src.read_csv_text(spark, tmp_dir, ["a", "b"], sep="|", header_lines=3, multiline=multiline)
+        assert sorted(map(tuple, df.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 def test_json_tree_ignores_other_files_and_keeps_relative_names(spark, tmp_dir):
     _write(f"{tmp_dir}/song_data/A/B/C/T1.json",
            '{"song_id": "S1", "title": "It\'s", "duration": 1.5, "year": 0, "artist_location": ""}\n'
@@ -47,7 +63,7 @@ def test_json_tree_ignores_other_files_and_keeps_relative_names(spark, tmp_dir):
     assert set(rows) == {"S1", "S2"}
     assert rows["S1"]["source_file"] == "song_data/A/B/C/T1.json"
     assert rows["S1"]["artist_location"] == "" and rows["S2"]["artist_location"] is None
-    assert json_src.count_files(df) == 1
+    assert json_src.count_files(spark, tmp_dir) == 1
 
 
 def test_json_paths_and_glob(spark, tmp_dir):
