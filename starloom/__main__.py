@@ -7,7 +7,9 @@
     python -m starloom lake --base DIR --out DIR
     python -m starloom daily --songs DIR --logs-base DIR --out DIR --date YYYY-MM-DD
     python -m starloom backfill --tables DIR --logs-base DIR --out DIR --start YYYY-MM-DD --end YYYY-MM-DD
+    python -m starloom keyed --csv DIR --out DIR
     python -m starloom immigration --tables DIR --out DIR
+    python -m starloom immigration-files --arrivals DIR --labels FILE --cities FILE --out DIR
     python -m starloom stream-plays --logs-glob GLOB --tables DIR --out DIR --checkpoint DIR [--available-now]
     python -m starloom stream-users --logs-glob GLOB --out DIR --checkpoint DIR [--available-now]
     python -m starloom stream-sessions --csv-glob GLOB --out DIR --checkpoint DIR [--available-now]
@@ -68,6 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     back.add_argument("--out", required=True)
     back.add_argument("--start", required=True, type=date.fromisoformat)
     back.add_argument("--end", required=True, type=date.fromisoformat)
+    keyed = sub.add_parser("keyed", help="build the three lookup tables from day CSV files")
+    keyed.add_argument("--csv", required=True)
+    keyed.add_argument("--out", required=True)
+    raw = sub.add_parser("immigration-files", help="build the arrivals star from its source files")
+    raw.add_argument("--arrivals", required=True, help="folder of raw arrivals as Parquet")
+    raw.add_argument("--labels", required=True, help="code-label description text")
+    raw.add_argument("--cities", required=True, help="';'-separated city demographics")
+    raw.add_argument("--out", required=True)
     imm = sub.add_parser("immigration", help="build the arrivals star from the tables")
     imm.add_argument("--tables", required=True)
     imm.add_argument("--out", required=True)
@@ -130,6 +140,10 @@ def main(argv: list[str] | None = None) -> int:
                                             args.available_now)
         if not args.available_now:
             q.awaitTermination()
+    elif args.command == "keyed":
+        print(pipelines.run_keyed_tables(spark, args.csv, args.out))
+    elif args.command == "immigration-files":
+        pipelines.run_immigration_files(spark, args.arrivals, args.labels, args.cities, args.out).show(truncate=False)
     elif args.command == "immigration":
         raw, lines, cities = (read_table(spark, args.tables, n)
                               for n in ("arrivals_raw", "label_lines", "city_demographics"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.util import as_col
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
+ROWS_PER_RANGE = 2_000_000
 
 
 def dense_ids(df: DataFrame, order_cols: list, id_col: str = "id", base: int = 1,
@@ -26,10 +27,14 @@ def dense_ids(df: DataFrame, order_cols: list, id_col: str = "id", base: int = 1
     Identical rows (copies of one event) share a sort key; a per-row
     tiebreaker taken before the shuffle is the last sort column, so even a
     group of copies holding a large share of the rows is split over ranges.
+
+    Without ``partitions``, the rows are counted first and a range gets about
+    ``ROWS_PER_RANGE`` of them, with at least as many ranges as a shuffle has
+    partitions.  Number rows before joining them, so that no join runs twice.
     """
     from starloom.session import scratch_path
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_PER_RANGE + 1)
     order = [as_col(c) for c in order_cols] + [F.col("_tie")]
     path = scratch_path(spark, "numbered")
     (df.withColumn("_tie", F.monotonically_increasing_id())

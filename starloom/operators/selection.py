@@ -35,16 +35,19 @@ def last_by(df: DataFrame, keys: list[str], order_cols: list, value_cols: list[s
 
 
 def first_and_last_by(df: DataFrame, keys: list[str], order_cols: list, first_cols: list[str],
-                      last_cols: list[str]) -> DataFrame:
+                      last_cols: list[str], count_col: str | None = None) -> DataFrame:
     """One row per key: ``first_cols`` from its first row and ``last_cols`` from its last row.
 
-    Both picks come from one aggregation, so the rows are shuffled once.
+    Both picks, and the number of rows if ``count_col`` names a column for it,
+    come from one aggregation, so the rows are shuffled once.
     """
     order = [as_col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)]
     first = F.min(F.struct(*order, *[F.col(c) for c in first_cols])).alias("_f")
     last = F.max(F.struct(*order, *[F.col(c) for c in last_cols])).alias("_l")
-    return df.groupBy(*keys).agg(first, last).select(
-        *keys, *[F.col(f"_f.{c}").alias(c) for c in first_cols], *[F.col(f"_l.{c}").alias(c) for c in last_cols])
+    counts = [F.count(F.lit(1)).alias(count_col)] if count_col else []
+    return df.groupBy(*keys).agg(first, last, *counts).select(
+        *keys, *[F.col(f"_f.{c}").alias(c) for c in first_cols], *[F.col(f"_l.{c}").alias(c) for c in last_cols],
+        *([count_col] if count_col else []))
 
 
 def any_by(df: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:

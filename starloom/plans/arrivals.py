@@ -113,13 +113,12 @@ def arrivals_by_port(raw: DataFrame) -> DataFrame:
 def arrivals_with_port(raw: DataFrame, lines: DataFrame) -> DataFrame:
     """Arrival rows joined to the port dimension on the exact code; unlisted ports drop out.
 
-    The port table comes from the fixed label file (hundreds of rows), and
-    its size is checked before it is broadcast.
+    The port table comes from the fixed label file (hundreds of rows); adaptive
+    execution broadcasts it by its measured size.
     """
-    from starloom.session import join_checked
     dim = labels.ports(lines)
     facts = raw.select(whole_long(F.col("cicid")).alias("id_cic"), F.col("i94port").alias("cod_port"))
-    return join_checked(facts, dim, "cod_port").select("id_cic", "cod_port", "port")
+    return facts.join(dim, "cod_port").select("id_cic", "cod_port", "port")
 
 
 def missing_references(raw: DataFrame, lines: DataFrame, cities: DataFrame) -> DataFrame:

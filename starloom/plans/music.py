@@ -65,11 +65,10 @@ def songplays_relational(log: DataFrame, catalog: DataFrame, base: int = 1,
     ``keep`` lists extra play columns carried through (such as ``log_file``).
     """
     keep = keep or []
-    matched = matching.lookup_first_song(ev.plays(log), catalog)
-    rows = matched.select(*EVENT_ORDER, "userId", "level", "song_id", "artist_id",
-                          "location", "userAgent", *keep)
+    rows = ev.plays(log).select(*EVENT_ORDER, "userId", "level", "song", "artist", "length",
+                                "location", "userAgent", *keep)
     numbered = dense_ids(rows, EVENT_ORDER, id_col="songplay_id", base=base)
-    return numbered.select(
+    return matching.lookup_first_song(numbered, catalog).select(
         "songplay_id", epoch_millis("ts").alias("start_time"), user_id("userId").alias("user_id"),
         "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"), *keep)
@@ -138,7 +137,8 @@ def artists_distinct(catalog: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _user_rows(log: DataFrame) -> DataFrame:
+def user_rows(log: DataFrame) -> DataFrame:
+    """Plays of named users under the user dimension's column names, with their event order."""
     return ev.plays(log).where(F.col("userId") != F.lit("")).select(
         *EVENT_ORDER, user_id("userId").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level")
@@ -146,13 +146,13 @@ def _user_rows(log: DataFrame) -> DataFrame:
 
 def users_latest_level(log: DataFrame) -> DataFrame:
     """One row per user: names and gender from the earliest play, level from the latest."""
-    rows = _user_rows(log).where(F.col("user_id").isNotNull())
+    rows = user_rows(log).where(F.col("user_id").isNotNull())
     return first_and_last_by(rows, ["user_id"], EVENT_ORDER, ["first_name", "last_name", "gender"], ["level"])
 
 
 def users_distinct(log: DataFrame) -> DataFrame:
     """Distinct user rows of plays: a user repeats once per level or name they had."""
-    return _user_rows(log).where(F.col("user_id").isNotNull()).select(*USER_COLUMNS).distinct()
+    return user_rows(log).where(F.col("user_id").isNotNull()).select(*USER_COLUMNS).distinct()
 
 
 def users_any(log: DataFrame) -> DataFrame:
@@ -183,15 +183,12 @@ def play_start_times(log: DataFrame, seconds: bool = False) -> DataFrame:
 def plays_by_gender_level(log: DataFrame) -> DataFrame:
     """Plays counted by the user dimension's gender and current (latest) level.
 
-    Plays are first counted per user (a partial aggregation that absorbs very
-    active users), so the join to the user dimension is one row per user on
-    both sides.
+    One aggregation per user gives the gender, the level and the number of plays,
+    so the log is read once and nothing is joined.
     """
-    per_user = (ev.plays(log).where(F.col("userId") != F.lit(""))
-                .groupBy(user_id("userId").alias("user_id")).agg(F.count(F.lit(1)).alias("n")))
-    users = users_latest_level(log)
-    return (per_user.join(users, "user_id")
-            .groupBy("gender", "level").agg(F.sum("n").cast("long").alias("total")))
+    rows = user_rows(log).where(F.col("user_id").isNotNull())
+    users = first_and_last_by(rows, ["user_id"], EVENT_ORDER, ["gender"], ["level"], count_col="n")
+    return users.groupBy("gender", "level").agg(F.sum("n").cast("long").alias("total"))
 
 
 def plays_by_weekday(log: DataFrame) -> DataFrame:

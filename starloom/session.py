@@ -1,14 +1,12 @@
-"""Session helpers: UTC time, scratch space for written tables, checked broadcasts."""
+"""Session helpers: UTC time, scratch space for written tables, file listings."""
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
@@ -89,7 +87,8 @@ def _hadoop(spark: SparkSession, path: str):
     return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
 
 
-def _arrow(path: str):
+def arrow_path(path: str):
+    """The file system of a path (any URI scheme) and the path inside it, for use in tasks."""
     import pyarrow.fs as pafs
     if _is_local(path):
         return pafs.LocalFileSystem(), local_path(path)
@@ -102,7 +101,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     if fs is not None:
         return bool(fs.exists(jpath))
     import pyarrow.fs as pafs
-    afs, inner = _arrow(path)
+    afs, inner = arrow_path(path)
     return afs.get_file_info(inner).type != pafs.FileType.NotFound
 
 
@@ -119,7 +118,7 @@ def _listing(spark: SparkSession, path: str, recursive: bool = False) -> list[tu
         return [(st.getPath().toString(), st.getPath().getName(), bool(st.isDirectory()))
                 for st in fs.listStatus(jpath)]
     import pyarrow.fs as pafs
-    afs, inner = _arrow(path)
+    afs, inner = arrow_path(path)
     infos = afs.get_file_info(pafs.FileSelector(inner, recursive=recursive))
     prefix = path[: len(path) - len(inner)] if path.endswith(inner) else ""
     return [(prefix + i.path, i.base_name, i.type == pafs.FileType.Directory) for i in infos
@@ -133,23 +132,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for _, name, is_dir in _listing(spark, path) if is_dir)
 
 
-# Row bound under which a join side is broadcast.  Sides are counted first, so
-# a side that grows past the bound falls back to a shuffle join.
-BROADCAST_MAX_ROWS = int(os.environ.get("STARLOOM_BROADCAST_MAX_ROWS", "2000000"))
-
-
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only after counting it under ``max_rows``.
-
-    Beyond the bound the plain join stays, and AQE picks sort-merge or
-    shuffle-hash at run time (splitting skewed partitions if needed).
-    """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the files directly inside ``path`` (sorted)."""
     if not path_exists(spark, path):
@@ -187,7 +169,7 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
                 total += fs.getContentSummary(jpath).getLength()
             continue
         import pyarrow.fs as pafs
-        afs, inner = _arrow(p)
+        afs, inner = arrow_path(p)
         info = afs.get_file_info(inner)
         if info.type == pafs.FileType.File:
             total += info.size

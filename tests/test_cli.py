@@ -34,3 +34,30 @@ def test_stream_users_available_now(spark, tmp_dir):
             "--checkpoint", f"{tmp_dir}/chk", "--available-now"]
     assert main(args) == 0 and main(args) == 0
     assert [tuple(r) for r in ingest.read_users(spark, f"{tmp_dir}/users").collect()] == [(7, "Ann", "Lee", "F", "paid")]
+
+
+def test_arrivals_star_from_its_source_files(spark, data_root, tmp_dir):
+    from starloom.plans.pipelines import run_immigration_files
+    # Invented label and city files.
+    with open(f"{tmp_dir}/labels.txt", "w") as fh:
+        fh.write("value i94cntyl\n 100 = 'ALPHA'\n;\nvalue $i94prtl\n 'ABC' = 'CITY ONE, XA'\n;\nvalue i94model\n 1 = 'Air'\n;\n"
+                 "/* I94VISA - visa categories:\n 1 = Business\n*/\n")
+    with open(f"{tmp_dir}/cities.csv", "w") as fh:
+        fh.write("City;State;Median Age;Male Population;Female Population;Total Population;Number of Veterans;Foreign-born;"
+                 "Average Household Size;State Code;Race;Count\nOne;Quarren;30.5;10;12;22;3;4;2.5;QA;None given;22\n")
+    report = run_immigration_files(spark, f"{data_root}/sf0.001/arrivals_raw.parquet", f"{tmp_dir}/labels.txt",
+                                   f"{tmp_dir}/cities.csv", f"{tmp_dir}/star", {"country": 1, "port": 1, "mode": 1, "visa": 1})
+    assert report.count() == 6
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/star/us_demographic").collect()] == [("QA", "Quarren", 10, 12, 22, 3, 4)]
+
+
+def test_keyed_tables_from_day_files(spark, tmp_dir):
+    import os
+    os.makedirs(f"{tmp_dir}/days")
+    with open(f"{tmp_dir}/days/2025-01-01-events.csv", "w", newline="") as fh:
+        # Invented play event.
+        fh.write("artist,auth,firstName,gender,itemInSession,lastName,length,level,location,method,page,registration,sessionId,song,"
+                 'status,ts,userId\r\nA,Logged In,Ann,F,0,Lee,1.5,free,"X, Y",PUT,NextSong,1.7E+12,5,T,200,1.73E+12,7\r\n')
+    assert main(["keyed", "--csv", f"{tmp_dir}/days", "--out", f"{tmp_dir}/out"]) == 0
+    from starloom.sinks import loads
+    assert loads.Snapshots(spark, f"{tmp_dir}/out/plays_by_session").read().count() == 1

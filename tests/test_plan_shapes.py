@@ -59,6 +59,11 @@ def _single_partition_window_sources(plan: str) -> list[str]:
     return found
 
 
+def test_plays_by_gender_level_reads_the_log_once(spark, data_root):
+    plan = _plan(music.plays_by_gender_level(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"FileScan parquet", plan.split("== Initial Plan ==")[0])) == 1 and "Join" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = _plan(music.filter_plays(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan

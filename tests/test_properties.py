@@ -53,19 +53,3 @@ def test_ordered_questions_come_sorted(spark, data_root):
     assert [r["item_in_session"] for r in playlist] == sorted(r["item_in_session"] for r in playlist)
     listeners = keyed.top_song_listeners(spark, d).collect()
     assert [r["user_id"] for r in listeners] == sorted(r["user_id"] for r in listeners)
-
-
-def test_checked_broadcast_falls_back_above_its_bound(spark):
-    from starloom.session import join_checked
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(50).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        within = join_checked(big, small, "k", max_rows=100)
-        beyond = join_checked(big, small, "k", max_rows=10)
-        plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan(within)
-        assert "BroadcastHashJoin" not in plan(beyond)
-        assert within.count() == beyond.count() == 50
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
