@@ -9,12 +9,13 @@ without a letter.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -43,17 +44,20 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", language: str = "lan
     """One dictionary per language value, the most frequent language first.
 
     It is made of the first ``EXCERPT_CHARS`` characters of at most ``sample_texts`` different texts of
-    the language, picked by hash, so what reaches the driver is bounded.  Rows with a null text or
-    language teach nothing.
+    the language: hashes are dealt into that many buckets and each bucket gives its least one, so the
+    choice is aggregated where the rows are and what reaches the driver is bounded.  Rows with a null
+    text or language teach nothing.
     """
     rows = docs.select(F.col(language).alias("language"), F.xxhash64(text).alias("pick"),
                        F.substring(text, 1, EXCERPT_CHARS).alias("excerpt")).dropna()
-    by_pick = Window.partitionBy("language").orderBy("pick")
-    picks = (rows.groupBy("language", "pick").count()
-             .withColumn("place", F.row_number().over(by_pick)).where(F.col("place") <= sample_texts))
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    picks = (rows.groupBy("language", F.pmod("pick", F.lit(sample_texts)).alias("bucket"))
+             .agg(F.min("pick").alias("pick"), F.count("*").alias("n")).collect())
+    counts: Counter = Counter()
+    for row in picks:
+        counts[row["language"]] += row["n"]
     words: dict[str, dict[str, None]] = {x: {} for x in sorted(counts, key=lambda x: (-counts[x], x))}
-    sample = rows.join(F.broadcast(picks.select("language", "pick")), ["language", "pick"])
+    chosen = docs.sparkSession.createDataFrame([(r["language"], r["pick"]) for r in picks], "language string, pick long")
+    sample = rows.join(F.broadcast(chosen), ["language", "pick"])
     for row in sample.groupBy("language", "pick").agg(F.min("excerpt").alias("excerpt")).orderBy("pick").collect():
         words[row["language"]].update(dict.fromkeys(distinct_words(row["excerpt"]).split()))
     return [Dictionary(x, " ".join(w).encode()[:size]) for x, w in words.items() if w]
