@@ -29,8 +29,11 @@ CELL_PIECES = 100_000
 CACHED_WORDS = 800_000
 TEXTS_AT_ONCE = 1000
 SIGNS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
-#: Signs that stand together are encoded together, and so are the marks of special tokens.
-CLUMPS = re.compile(r"[^\w\s][^\w\s]|[\'_|]")
+#: Signs that stand together are encoded together, and so are the marks of special tokens.  The separators
+#: from 1C to 1F are signs for a tokenizer, though Python takes them for white space.
+CLUMPS = re.compile(r"[^\w\s][^\w\s]|[\'_|\x1c-\x1f]")
+#: Capitals whose lower case depends on the letters and marks around them.
+BOUND_CAPITALS = "\u03a3", "\u0130"
 CACHED_CHARS = 40
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -63,14 +66,14 @@ class WordIds:
             self.known |= {w: self._ids(w).tobytes() for w in words}
 
     def _learn(self, words: set[str]) -> None:
-        letters = {w for w in words if w.isalpha()}
+        letters = {w for w in words if w.lower().isalpha()}  # a dotted capital I turns into a letter and a mark
         rest, parts = words - letters, {}
         for word in rest:
             body = word.rstrip(SIGNS)
-            if body.isalpha():
+            if body.lower().isalpha():
                 parts[word] = body, word[len(body):]
-        self._learn_letters(sorted((letters | {body for body, _ in parts.values()}) - self.known.keys()))
-        for word in (rest - parts.keys() | {signs for _, signs in parts.values()}) - self.known.keys():
+        self._learn_letters(sorted((letters | {body for body, _ in parts.values()}).difference(self.known)))
+        for word in (rest - parts.keys() | {signs for _, signs in parts.values()}).difference(self.known):
             self.known[word] = self._ids(word).tobytes()
         for word, (body, signs) in parts.items():
             self.known[word] = self.known[body] + self.known[signs]
@@ -81,10 +84,10 @@ class WordIds:
             self.known.clear()
         split = []
         for text in texts:
-            if not CLUMPS.search(text) and "\u03a3" not in text:  # a sigma's lower case depends on its place
+            if not CLUMPS.search(text) and not any(c in text for c in BOUND_CAPITALS):
                 text = text.lower().replace(",", " ,").replace(".", " .")
             split.append(text.replace("\n", " ").split(" "))
-        new = set().union(*split) - self.known.keys()
+        new = set().union(*split).difference(self.known)
         self._learn(new)
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in new:
