@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack the documents into sequences of 4096 tokens."""
-    return packing.pack(packing.token_pieces(docs, packing.default_tokenizer()))
+    """Tokenise and pack the documents into sequences of 4096 tokens; each piece comes with its token ids."""
+    return packing.pack_stored(packing.token_pieces(docs, packing.default_tokenizer()))
 
 
 STAGES = [

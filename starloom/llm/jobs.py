@@ -77,8 +77,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents tokenised and packed into sequences of 4096 tokens."""
-    return packing.pack(packing.token_pieces(_table(spark, data_dir, "documents"), packing.default_tokenizer()))
+    """Places of all documents in sequences of 4096 tokens, with a checksum of each piece's token ids."""
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), packing.default_tokenizer())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_root
+from starloom.session import checkpoint_root, scratch_path
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -35,7 +34,7 @@ CLUMPS = re.compile(r"[^\w\s][^\w\s]|[\'_|\x1c-\x1f]")
 #: Capitals whose lower case depends on the letters and marks around them.
 BOUND_CAPITALS = "\u03a3", "\u0130"
 CACHED_CHARS = 40
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class WordIds:
@@ -107,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     """Every document's ids and the end mark, cut into pieces of ``capacity`` ids; null counts as empty.
 
     ``tokenizer`` is the path of a tokenizer file that every executor can read.
-    Columns: doc_id, piece (from 0), start, length and the CRC-32 of the piece's ids.
+    Columns: doc_id, piece (from 0), start, length and ids (little-endian, 32 bits each).
     """
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
@@ -115,18 +114,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
         import pyarrow as pa
         words = word_ids(tokenizer)
         for batch in batches:
-            rows = []
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = []
                 keys, texts = (c.to_pylist() for c in batch.slice(first, TEXTS_AT_ONCE).columns)
                 for doc, ids in zip(keys, words.encode([t or "" for t in texts])):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at:at + 4 * capacity]
-                        rows.append((doc, piece, at // 4, len(own) // 4, zlib.crc32(own)))
-            columns = zip(*rows) if rows else [[]] * 5
-            types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+                        rows.append((doc, piece, at // 4, len(own) // 4, own))
+                types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                                 ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(cut, PIECES)
 
@@ -229,6 +227,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
+def pack_stored(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pack`` for rows with large columns, such as token ids.
+
+    The rows are stored once in the scratch folder.  Only their numbers and lengths are packed, and each
+    row is then joined to its place.
+    """
+    spark = pieces.sparkSession
+    path = scratch_path(spark, "pieces")
+    (pieces.withColumn("_row", F.monotonically_increasing_id())
+     .write.option("compression", "zstd").parquet(path))
+    stored = spark.read.parquet(path)
+    places = pack(stored.select("_row", "length"), capacity).drop("length")
+    return stored.join(places, "_row").drop("_row")
+
+
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
