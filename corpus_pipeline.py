@@ -10,7 +10,7 @@ from starloom.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and longer ones that fit no language better than another."""
+    """Drop documents without letters and those in none of the learned languages."""
     known = language.learn_dictionaries(docs)
     found = language.identify_language(F.col("text"), known)
     return docs.withColumn("_found", found).where("not _found.rejected").drop("_found")

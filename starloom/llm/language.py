@@ -2,8 +2,8 @@
 
 Each language has a zstandard raw-content dictionary made of its words.  A text's distinct words are
 encoded once with every dictionary; the smallest encoding names the language and the relative distance
-to the second smallest is the margin.  A long text with a narrow margin is rejected, and so is a text
-without a letter.
+to the second smallest is the margin.  A text in none of the languages is about as far from all of them, so
+a narrow margin rejects it; a text without a letter is rejected too.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ SAMPLE_TEXTS = 400
 EXCERPT_CHARS = 1000
 DICTIONARY_BYTES = 32 << 10
 BLOCK_BYTES = 4000
-MIN_MARGIN = 0.0005
-JUDGED_BYTES = 400
+#: (bytes of distinct words, least margin from that length on), set between the margins of texts in a learned
+#: language and those of texts whose language was left out.  Shorter texts don't tell the two apart.
+MIN_MARGINS = (50, 0.03), (100, 0.06)
+TIE_MARGIN = 0.0005
 NO_LETTERS = re.compile(r"[\W\d_]+")
 SCHEMA = "language string, margin double, rejected boolean"
 
@@ -66,8 +68,8 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", language: str = "lan
 class Identifier:
     """Names the language of single texts."""
 
-    def __init__(self, dictionaries: list[Dictionary], min_margin: float = MIN_MARGIN):
-        self.min_margin = min_margin
+    def __init__(self, dictionaries: list[Dictionary], min_margins: tuple[tuple[int, float], ...] = MIN_MARGINS):
+        self.min_margins = min_margins
         self.encoders = []
         for language, words in dictionaries:
             settings = zstandard.ZstdCompressionParameters.from_level(
@@ -82,11 +84,12 @@ class Identifier:
         if not data or not self.encoders:
             return UNKNOWN, 0.0, not data
         sizes = self._sizes(data, BLOCK_BYTES)
-        if self._margin(sizes) < self.min_margin:  # sizes are whole bytes: look again before calling it a tie
+        if self._margin(sizes) < TIE_MARGIN:  # sizes are whole bytes: look again before calling it a tie
             sizes = [a + b for a, b in zip(sizes, self._sizes(data, BLOCK_BYTES // 12))]
         margin = self._margin(sizes)
         best = self.encoders[sizes.index(min(sizes))][0]
-        return best, margin, len(data) >= JUDGED_BYTES and margin < self.min_margin
+        least = max((m for size, m in self.min_margins if len(data) >= size), default=0.0)
+        return best, margin, margin < least
 
     def _sizes(self, data: bytes, block: int) -> list[int]:
         parts = [data[i:i + block] for i in range(0, len(data), block)]
@@ -99,17 +102,18 @@ class Identifier:
         return 1 - least[0] / least[1] if len(least) > 1 else 1.0
 
 
-def identify_language(text: Column, dictionaries: list[Dictionary], min_margin: float = MIN_MARGIN) -> Column:
+def identify_language(text: Column, dictionaries: list[Dictionary],
+                      min_margins: tuple[tuple[int, float], ...] = MIN_MARGINS) -> Column:
     """Struct of the language (``und`` for a null text, one without letters or without dictionaries), the
     margin (0 to 1) and whether the text is rejected.
 
-    A text with fewer than ``JUDGED_BYTES`` bytes of distinct words is too short for a margin to mean
-    anything and is rejected only if it has no letter.
+    A text is rejected if it has no letter or if its margin is below the least one for its length in
+    ``min_margins``.  With a single language every margin is 1, so only texts without letters go.
     """
 
     @F.pandas_udf(SCHEMA)
     def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        identifier = Identifier(dictionaries, min_margin)
+        identifier = Identifier(dictionaries, min_margins)
         for texts in batches:
             yield pd.DataFrame([identifier.identify(t) for t in texts], columns=["language", "margin", "rejected"])
 
