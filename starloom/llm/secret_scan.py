@@ -44,8 +44,13 @@ GENERAL_RULES = (
     Rule(ACCESS_KEY, r"AKIA[A-Z0-9]+", least=18),
     HEX_RUN,
 )
+#: A key reaches to its END line.  Without one it is what follows the BEGIN line in header fields and base64, the last
+#: line of which may be short.  Line breaks may be written as \n or be lost.
+KEY_BODY = (r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+            r"|(?:\s*\n[A-Za-z]+-[A-Za-z]+: [^\n]*)*(?:(?:\s|\\[nr])*[A-Za-z0-9+/]{20,}={0,2})*"
+            r"(?:(?:[^\S\n]*\n[^\S\n]*|(?:\\[nr])+)[A-Za-z0-9+/]+={0,2}(?=[^\S\n]*(?:\n|\Z)|\\[nr]))?)")
 SERVICE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
