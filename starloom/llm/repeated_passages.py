@@ -77,8 +77,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Every passage of at least ``min_words`` words that stands in more than one document.
 
     Columns: doc_id, start and size (UTF-8 bytes), words, n_chunks, first_doc (smallest document holding
-    any of its chunks) and removable (all of them stand in smaller documents as well, so the passage can
-    go from this one).  Documents without such a passage, and null or empty texts, have no row.  A document
+    any of its chunks), removable_parts (start, size and words of each stretch that stands in smaller
+    documents as well, so that it can go from this one) and removable (one of these stretches has at
+    least ``min_words`` words).  Documents without such a passage, and null or empty texts, have no row.  A document
     that comes twice under one key counts once.  The partial chunks at both ends are not
     part of the reported span, so it covers the shared text except for up to ``MAX_CHUNK`` bytes there.
     """
@@ -87,14 +88,20 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .where("first_doc < last_doc").drop("last_doc"))
     in_text = Window.partitionBy("doc_id").orderBy("start")
     removable = F.col("first_doc") < F.col("doc_id")
-    follows = (F.lag(F.col("start") + F.col("size")).over(in_text) == F.col("start")) & (
-        F.lag("removable").over(in_text) == F.col("removable"))
+    begins = ~F.coalesce(F.lag(F.col("start") + F.col("size")).over(in_text) == F.col("start"), F.lit(False))
+    turns = F.col("begins") | (F.lag("removable").over(in_text) != F.col("removable"))
     runs = (chunks.join(shared, "digest").groupBy("doc_id", "start", "size", "words").agg(F.min("first_doc").alias("first_doc"))
             .withColumn("removable", removable)
-            .withColumn("begins", (~F.coalesce(follows, F.lit(False))).cast("int"))
-            .withColumn("run", F.sum("begins").over(in_text)))
-    return (runs.groupBy("doc_id", "run", "removable")
+            .withColumn("begins", begins).withColumn("turns", turns)
+            .withColumn("run", F.sum(F.col("begins").cast("int")).over(in_text))
+            .withColumn("part", F.sum(F.col("turns").cast("int")).over(in_text)))
+    parts = runs.groupBy("doc_id", "run", "part", "removable").agg(
+        F.min("start").alias("start"), F.sum("size").alias("size"), F.sum("words").alias("words"),
+        F.count("*").alias("n_chunks"), F.min("first_doc").alias("first_doc"))
+    part = F.when(F.col("removable"), F.struct("start", "size", "words"))
+    return (parts.groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.sum("size").alias("size"), F.sum("words").alias("words"),
-                 F.count("*").alias("n_chunks"),
-                 F.min("first_doc").alias("first_doc"))
+                 F.sum("n_chunks").alias("n_chunks"), F.min("first_doc").alias("first_doc"),
+                 F.some(F.col("removable") & (F.col("words") >= min_words)).alias("removable"),
+                 F.sort_array(F.collect_list(part)).alias("removable_parts"))
             .where(F.col("words") >= min_words).drop("run"))
