@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (exact_search, language, licence_scan, mixing, near_duplicates, near_search, packing,
-                          repeated_passages, secret_scan, toxicity)
+                          repeated_passages, secret_scan, source_divergence, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,8 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
