@@ -9,11 +9,10 @@ sources is ever built.
 
 from __future__ import annotations
 
-import heapq
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from zlib import crc32
 
 import numpy as np
@@ -26,22 +25,14 @@ LEAST_TEXTS = 30
 TOP_TERMS = 50
 BLOCK_POSTINGS = 400_000
 RUNS_AT_ONCE = 2_000
-ROWS_AT_ONCE = 10_000
+STRETCH = 4_096
 #: Added to every count, so that no term has a share of zero.
 PRIOR = 5
 SHARES = 1_000_000_000
 #: Upper-case A-Z become lower case; all other bytes below 128 separate terms.
 TERM_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 RUN = "shard int, term array<string>, lang array<string>, source array<string>, texts array<long>, uses array<long>"
-FREQUENCIES = "lang string, term string, source array<string>, uses array<long>"
-
-Posting = tuple[str, str, str, int, int]
-
-
-def _batch(rows: list[tuple], names: list[str], types: list):
-    import pyarrow as pa
-    columns = zip(*rows) if rows else [()] * len(types)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+FREQUENCIES = "lang string, term string, source string, uses long, all_uses long"
 
 
 class Block:
@@ -85,23 +76,54 @@ class Block:
         return pa.RecordBatch.from_arrays([pa.array(shards), *lists], table.column_names)
 
 
-def summed(runs: Iterable[Iterable[Posting]]) -> Iterator[Posting]:
-    """Sorted runs merged into one, with equal postings summed."""
-    for key, same in groupby(heapq.merge(*runs), itemgetter(0, 1, 2)):
-        texts, uses = map(sum, zip(*(p[3:] for p in same)))
-        yield *key, texts, uses
+def in_term_order(runs: list) -> Iterator:
+    """The postings of all runs as tables in order of their terms; all postings of a term are in one table.
+
+    A heap holds the last term of the next stretch of each run.  The smallest one is as far as all runs can be
+    taken together.
+    """
+    import pyarrow as pa
+    terms = [run["term"].combine_chunks() for run in runs]
+    at = [0] * len(runs)
+
+    def stretch(i: int) -> tuple[str, int]:
+        return terms[i][min(at[i] + STRETCH, len(terms[i])) - 1].as_py(), i
+
+    heap = [stretch(i) for i in range(len(runs))]
+    heapify(heap)
+    while heap:
+        last = heap[0][0]
+        parts = []
+        for i, run in enumerate(runs):
+            end = bisect_right(terms[i], last, at[i], min(at[i] + STRETCH, len(terms[i])), key=lambda term: term.as_py())
+            if end == at[i] + STRETCH:
+                end = bisect_right(terms[i], last, end, key=lambda term: term.as_py())
+            parts.append(run.slice(at[i], end - at[i]))
+            at[i] = end
+        yield pa.concat_tables(parts)
+        while heap and heap[0][0] == last:
+            i = heappop(heap)[1]
+            if at[i] < len(terms[i]):
+                heappush(heap, stretch(i))
+
+
+def summed(postings, keys: list[str]):
+    """Postings with equal keys summed, in order of the keys."""
+    sums = postings.group_by(keys, use_threads=False).aggregate([("texts", "sum"), ("uses", "sum")])
+    return sums.rename_columns([*keys, "texts", "uses"]).sort_by([(k, "ascending") for k in keys])
 
 
 def term_frequencies(docs: DataFrame, least_texts: int = LEAST_TEXTS, text: str = "text", lang: str = "lang",
                      source: str = "source") -> DataFrame:
-    """Uses by source of each term that stands in at least ``least_texts`` texts of a language.
+    """Uses by source, and in all, of each term that stands in at least ``least_texts`` texts of a language.
 
-    Rows with an empty term list the sources that a language has, with or without terms.  Null texts, languages
+    Rows with an empty term name the sources that a language has, with or without terms.  Null texts, languages
     and sources count as empty.  The texts are read once.
     """
     import pyarrow as pa
+    import pyarrow.compute as pc
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strings, longs = pa.list_(pa.string()), pa.list_(pa.int64())
+    posting = ["term", "lang", "source"]
 
     def spill(batches: Iterator) -> Iterator:
         block = Block(shards)
@@ -113,28 +135,20 @@ def term_frequencies(docs: DataFrame, least_texts: int = LEAST_TEXTS, text: str
                     block = Block(shards)
         yield block.runs()
 
-    def postings(batch, row: int) -> Iterator[Posting]:
-        columns = [c[row].values for c in batch.columns[1:]]
-        for at in range(0, len(columns[0]), 256):
-            yield from zip(*(c.slice(at, 256).to_pylist() for c in columns))
-
     def merge(batches: Iterator) -> Iterator:
-        runs: list[Iterable[Posting]] = []
+        runs = []
         for batch in batches:
             for row in range(batch.num_rows):
-                runs.append(postings(batch, row))
+                runs.append(pa.table([c[row].values for c in batch.columns[1:]], batch.schema.names[1:]))
                 if len(runs) >= RUNS_AT_ONCE:
-                    runs = [list(summed(runs))]
-        rows: list[tuple] = []
-        types, names = [pa.string(), pa.string(), strings, longs], ["lang", "term", "source", "uses"]
-        for (term, own), same in groupby(summed(runs), itemgetter(0, 1)):
-            _, _, sources, texts, uses = zip(*same)
-            if not term or sum(texts) >= least_texts:
-                rows.append((own, term, sources, uses))
-            if len(rows) >= ROWS_AT_ONCE:
-                yield _batch(rows, names, types)
-                rows = []
-        yield _batch(rows, names, types)
+                    runs = [pa.concat_tables(summed(x, posting) for x in in_term_order(runs)).combine_chunks()]
+        for postings in in_term_order(runs):
+            totals = summed(postings, posting[:2])
+            kept = totals.filter(pc.or_(pc.equal(totals["term"], ""), pc.greater_equal(totals["texts"], least_texts)))
+            if kept.num_rows:
+                kept = kept.select(["term", "lang", "uses"]).rename_columns(["term", "lang", "all_uses"])
+                found = summed(postings, posting).join(kept, posting[:2], join_type="inner", use_threads=False)
+                yield from found.select(["lang", "term", "source", "uses", "all_uses"]).to_batches()
 
     runs = docs.select(F.col(text), F.col(lang), F.col(source)).mapInArrow(spill, RUN)
     return runs.repartitionById(shards, F.col("shard")).mapInArrow(merge, FREQUENCIES)
@@ -162,12 +176,10 @@ def source_divergence(docs: DataFrame, least_texts: int = LEAST_TEXTS, top_terms
     path = scratch_path(spark, "term-frequencies")
     term_frequencies(docs, least_texts, text, lang, source).write.parquet(path)
     stored = spark.read.schema(FREQUENCIES).parquet(path)
-    terms = stored.where("term != ''").withColumn("all_uses", F.aggregate("uses", F.lit(0).cast("long"), lambda a, b: a + b))
-    posted = terms.select("lang", "term", "all_uses", F.explode(F.arrays_zip("source", "uses")).alias("x")).select(
-        "lang", "term", "all_uses", "x.source", "x.uses")
-    languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all_uses").alias("lang_size"))
+    posted = stored.where("term != ''")
+    languages = posted.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("uses").alias("lang_size"))
     sizes = posted.groupBy("lang", "source").agg(F.sum("uses").alias("size"))
-    groups = (stored.where("term = ''").select("lang", F.explode("source").alias("source")).distinct()
+    groups = (stored.where("term = ''").select("lang", "source").distinct()
               .join(sizes, ["lang", "source"], "left").join(languages, "lang", "left")
               .na.fill(0, ["size", "terms", "lang_size"]).withColumn("none", F.lit(0))
               .withColumn("base", share("none", "size", "terms")).drop("none"))

@@ -50,6 +50,7 @@ def test_sources_equal_a_full_table_of_terms(spark, monkeypatch):
     rows += [(None, "fr", "s1"), ("", "fr", "s2"), ("alone", "nl", None)] + [("cat " * 5000, "en", "s9")] * 3
     monkeypatch.setattr(source_divergence, "BLOCK_POSTINGS", 7)
     monkeypatch.setattr(source_divergence, "RUNS_AT_ONCE", 3)
+    monkeypatch.setattr(source_divergence, "STRETCH", 2)
     for least, top in product((1, 20), (2, 50)):
         found = source_divergence.source_divergence(table(spark, rows).repartition(5), least, top).collect()
         assert len(found) == len(set(found)) and {tuple(r) for r in found} == plain(rows, least, top)
