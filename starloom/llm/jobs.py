@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (exact_search, language, licence_scan, mixing, near_duplicates, near_search, packing,
-                          repeated_passages, secret_scan, source_divergence, toxicity)
+from starloom.llm import (byte_pairs, exact_search, fill_middle, language, licence_scan, mixing, near_duplicates,
+                          near_search, packing, repeated_passages, secret_scan, source_divergence, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,6 +91,22 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
 
 
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, with digests of the training text and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def tokens_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of byte-pair tokens of each document, with digests of the ids and of the text decoded from them."""
+    ranks = byte_pairs.default_ranks()
+    tokens = _table(spark, data_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("x"))
+    return tokens.select("doc_id", (F.length("x.ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("x.ids", 256).alias("ids_sha256"),
+                         F.sha2(byte_pairs.decode(F.col("x"), ranks), 256).alias("decoded_sha256"))
+
+
 def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distances between the sources of each language, and the terms that set each source apart."""
     return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
