@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
 CACHED_CHARS = 40
 CHARS_AT_ONCE = 1 << 20
 #: Words from this length on keep their pairs in a heap.
@@ -103,12 +103,13 @@ def prefix_scan(functions: np.ndarray) -> np.ndarray:
 def character_classes() -> np.ndarray:
     """Class of every code point, by the Unicode tables of the tokenizer library itself."""
     import tiktoken
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     classes = np.full(0x110000, OTHER, np.uint8)
     for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", SPACE)):
         singles = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
-        found = bytes(singles.encode_ordinary(every)).decode()
-        classes[np.frombuffer(found.encode("utf-32-le"), "<u4")] = kind
+        for first in range(0, 0x110000, 0x800):
+            if first != 0xD800:  # surrogates, which no text holds
+                found = bytes(singles.encode_ordinary("".join(map(chr, range(first, first + 0x800))))).decode()
+                classes[np.frombuffer(found.encode("utf-32-le"), "<u4")] = kind
     for letters, kind in ((" ", BLANK), ("'", QUOTE), ("stmd", ONE), ("rv", FIRST_OF_TWO), ("e", E), ("l", L)):
         classes[[ord(c) for c in letters]] = kind
     return classes
@@ -252,7 +253,7 @@ def groups_of_texts(texts: list[str]) -> Iterator[list[str]]:
 def encode(text: Column, ranks: str) -> Column:
     """Struct of ``ids`` and ``offsets``: the token ids and where each token starts in the UTF-8 text.
 
-    Both are little-endian, with 32 and 64 bits a token.  ``ranks`` is the path of a rank file that every executor
+    Both are little-endian, with 32 bits a token.  ``ranks`` is the path of a rank file that every executor
     can read.  A null or empty text has no tokens; special tokens are ordinary text.
     """
 
@@ -261,7 +262,7 @@ def encode(text: Column, ranks: str) -> Column:
         pairs = byte_pairs(ranks)
         for batch in batches:
             ids = [i for group in groups_of_texts([t or "" for t in batch]) for i in pairs.encode(group)]
-            offsets = [pairs.offsets(np.frombuffer(i, "<u4")).tobytes() for i in ids]
+            offsets = [pairs.offsets(np.frombuffer(i, "<u4")).astype("<u4").tobytes() for i in ids]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "offsets": pd.Series(offsets, dtype=object)})
 
     return encoded(text)
@@ -274,7 +275,7 @@ def decode(tokens: Column, ranks: str) -> Column:
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         pairs = byte_pairs(ranks)
         for batch in batches:
-            yield pd.Series([None if i is None else pairs.decode(np.frombuffer(i, "<u4"), np.frombuffer(o, "<i8"))
+            yield pd.Series([None if i is None else pairs.decode(np.frombuffer(i, "<u4"), np.frombuffer(o, "<u4").astype(np.int64))
                              for i, o in zip(batch["ids"], batch["offsets"])], dtype=object)
 
     return decoded(tokens)

@@ -41,7 +41,7 @@ def test_columns_keep_offsets_and_handle_odd_rows(spark):
         "text", "x", byte_pairs.decode(F.col("x"), ranks).alias("back")).collect()
     assert [bytes(r["back"]).decode() for r in found] == [t or "" for _, t, _ in rows]
     tokens = found[2]["x"]
-    offsets = np.frombuffer(tokens["offsets"], "<i8")
+    offsets = np.frombuffer(tokens["offsets"], "<u4").astype(int)
     pairs = byte_pairs.BytePairs(ranks)
     part = pairs.decode(np.frombuffer(tokens["ids"], "<u4")[2:6], offsets[2:6])
     assert part == rows[2][1].encode()[offsets[2]:offsets[6]]
