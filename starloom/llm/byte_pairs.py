@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CACHED_WORDS = 200_000
 CACHED_CHARS = 40
@@ -224,7 +225,7 @@ class BytePairs:
         """Bytes of the tokens, each written from its own offset on, counted from the first one's."""
         if not len(ids):
             return b""
-        sizes = self.sizes[ids]
+        sizes, offsets = self.sizes[ids], offsets.astype(np.int64)
         within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         out = np.zeros(int(offsets[-1] - offsets[0] + sizes[-1]), np.uint8)
         out[np.repeat(offsets - offsets[0], sizes) + within] = self.letters[np.repeat(self.places[ids], sizes) + within]
@@ -237,10 +238,11 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def groups_of_texts(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about ``CHARS_AT_ONCE`` characters together; a longer text stands alone."""
+def groups_of_texts(texts: Iterable) -> Iterator[list[str]]:
+    """Consecutive texts of an Arrow column, about ``CHARS_AT_ONCE`` characters together; a longer text stands alone."""
     group, size = [], 0
     for text in texts:
+        text = text.as_py() or ""
         if group and size + len(text) > CHARS_AT_ONCE:
             yield group
             group, size = [], 0
@@ -250,32 +252,43 @@ def groups_of_texts(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
-def encode(text: Column, ranks: str) -> Column:
-    """Struct of ``ids`` and ``offsets``: the token ids and where each token starts in the UTF-8 text.
+def tokenise(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
+    """Rows (key, tokens): a struct of ``ids`` and ``offsets``, the token ids and where each one starts in the UTF-8 text.
 
     Both are little-endian, with 32 bits a token.  ``ranks`` is the path of a rank file that every executor
-    can read.  A null or empty text has no tokens; special tokens are ordinary text.
+    can read.  A null or empty text has no tokens; special tokens are ordinary text.  Repeated keys keep their rows.
+    With ``decoded`` a third column has the bytes that the tokens give back.
     """
+    import pyarrow as pa
 
-    @F.pandas_udf("ids binary, offsets binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator) -> Iterator:
         pairs = byte_pairs(ranks)
         for batch in batches:
-            ids = [i for group in groups_of_texts([t or "" for t in batch]) for i in pairs.encode(group)]
-            offsets = [pairs.offsets(np.frombuffer(i, "<u4")).astype("<u4").tobytes() for i in ids]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "offsets": pd.Series(offsets, dtype=object)})
-
-    return encoded(text)
+            at = 0
+            for texts in groups_of_texts(batch.columns[1]):
+                ids = pairs.encode(texts)
+                offsets = [pairs.offsets(np.frombuffer(i, "<u4")).astype("<u4") for i in ids]
+                tokens = pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array([o.tobytes() for o in offsets], pa.binary())],
+                                                    ["ids", "offsets"])
+                columns = [batch.columns[0].slice(at, len(texts)), tokens]
+                if decoded:
+                    columns.append(pa.array([pairs.decode(np.frombuffer(i, "<u4"), o) for i, o in zip(ids, offsets)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
+                at += len(texts)
+
+    names = [key, "tokens", "decoded"][:2 + decoded]
+    types = StructType([docs.schema[key], *StructType.fromDDL("tokens struct<ids: binary, offsets: binary>, decoded binary").fields[:1 + decoded]])
+    return docs.select(F.col(key), F.col(text)).mapInArrow(encode, types)
 
 
 def decode(tokens: Column, ranks: str) -> Column:
-    """UTF-8 bytes of an ``encode`` result, or of any stretch of its tokens; null for null."""
+    """UTF-8 bytes of ``tokens`` made by ``tokenise``, or of any stretch of them; null for null."""
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         pairs = byte_pairs(ranks)
         for batch in batches:
-            yield pd.Series([None if i is None else pairs.decode(np.frombuffer(i, "<u4"), np.frombuffer(o, "<u4").astype(np.int64))
+            yield pd.Series([None if i is None else pairs.decode(np.frombuffer(i, "<u4"), np.frombuffer(o, "<u4"))
                              for i, o in zip(batch["ids"], batch["offsets"])], dtype=object)
 
     return decoded(tokens)

@@ -100,11 +100,9 @@ def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of byte-pair tokens of each document, with digests of the ids and of the text decoded from them."""
-    ranks = byte_pairs.default_ranks()
-    tokens = _table(spark, data_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("x"))
-    return tokens.select("doc_id", (F.length("x.ids") / 4).cast("long").alias("n_tokens"),
-                         F.sha2("x.ids", 256).alias("ids_sha256"),
-                         F.sha2(byte_pairs.decode(F.col("x"), ranks), 256).alias("decoded_sha256"))
+    tokens = byte_pairs.tokenise(_table(spark, data_dir, "documents"), byte_pairs.default_ranks(), decoded=True)
+    return tokens.select("doc_id", (F.length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("tokens.ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:

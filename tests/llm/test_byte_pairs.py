@@ -6,6 +6,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -28,7 +29,7 @@ def test_ids_equal_the_library_on_odd_texts(library):
     texts = ["", *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(30_000)),
              "x" * 5000, "ab" * 3000, " " * 3000, "'" * 999, "\n" * 77 + "a", "".join(rng.choices("abcdefgh0", k=4000))]
     pairs = byte_pairs.BytePairs(byte_pairs.default_ranks())
-    found = [np.frombuffer(i, "<u4") for group in byte_pairs.groups_of_texts(texts) for i in pairs.encode(group)]
+    found = [np.frombuffer(i, "<u4") for group in byte_pairs.groups_of_texts(pa.array(texts)) for i in pairs.encode(group)]
     assert [i.tolist() for i in found] == [library.encode_ordinary(t) for t in texts]
     assert [pairs.decode(i, pairs.offsets(i)).decode() for i in found] == texts
 
@@ -36,16 +37,17 @@ def test_ids_equal_the_library_on_odd_texts(library):
 def test_columns_keep_offsets_and_handle_odd_rows(spark):
     ranks = byte_pairs.default_ranks()
     rows = [(1, None, "x"), (1, "", "x"), (2, "Grüße, 'twas\n\n ok", "x"), (2, "Grüße, 'twas\n\n ok", "x"), (3, "a b " * 300_000, "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    found = docs.select("text", byte_pairs.encode(F.col("text"), ranks).alias("x")).select(
-        "text", "x", byte_pairs.decode(F.col("x"), ranks).alias("back")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string").coalesce(1)
+    found = byte_pairs.tokenise(docs, ranks, decoded=True).withColumn("back", byte_pairs.decode(F.col("tokens"), ranks)).collect()
+    assert [r["doc_id"] for r in found] == [r[0] for r in rows]
     assert [bytes(r["back"]).decode() for r in found] == [t or "" for _, t, _ in rows]
-    tokens = found[2]["x"]
+    assert [r["back"] for r in found] == [r["decoded"] for r in found]
+    tokens = found[2]["tokens"]
     offsets = np.frombuffer(tokens["offsets"], "<u4").astype(int)
     pairs = byte_pairs.BytePairs(ranks)
     part = pairs.decode(np.frombuffer(tokens["ids"], "<u4")[2:6], offsets[2:6])
     assert part == rows[2][1].encode()[offsets[2]:offsets[6]]
-    assert docs.limit(0).select(byte_pairs.encode(F.col("text"), ranks)).count() == 0
+    assert byte_pairs.tokenise(docs.limit(0), ranks).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
