@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions import parse_mmddyyyy, sas_date, whole_long
 from starloom.operators import events as ev
 from starloom.plans import arrivals as arr
-from starloom.plans import quality
+from starloom.plans import quality, visits
 from starloom.schemas import read_table
 from starloom.session import scratch_path, use_utc
 from starloom.sinks import loads
@@ -411,3 +411,49 @@ FROM arrivals_raw a JOIN ports p ON a.i94port = p.cod_port
 JOIN modes m ON CAST(trunc(a.i94mode) AS INT) = m.cod_mode
 GROUP BY a.i94port, p.port, m.mode
 """
+
+
+def visitors_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors in the country on each day, per visa category."""
+    return visits.visitors_present(*_inputs(spark, data_dir, "arrivals_raw"))
+
+
+VISITORS_BY_DAY_SQL = """
+WITH v AS (SELECT DISTINCT cicid, CAST(trunc(i94visa) AS INT) AS cod_visa, CAST(trunc(arrdate) AS INT) AS a, CAST(trunc(depdate) AS INT) AS d
+           FROM arrivals_raw),
+days AS (SELECT unnest(generate_series(min(a), max(a))) AS n FROM v)
+SELECT CAST(DATE '1960-01-01' + CAST(n AS INT) AS DATE) AS day, c.cod_visa,
+  (SELECT count(*) FROM v WHERE v.cod_visa IS NOT DISTINCT FROM c.cod_visa AND a <= n AND (d IS NULL OR (d >= n AND d >= a))) AS present
+FROM days, (SELECT DISTINCT cod_visa FROM v) c
+"""
+
+
+def arrivals_and_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's table: arrivals and length of stay by month, mode and visa, with all subtotals."""
+    return visits.arrivals_dashboard(*_inputs(spark, data_dir, "arrivals_raw", "label_lines"))
+
+
+ARRIVALS_AND_STAYS_SQL = f"""
+WITH {LABEL_ENTRIES_CTE}, modes AS ({_MODE_DIM}), visas AS ({_VISA_DIM}),
+named AS (
+  SELECT printf('%04d-%02d', CAST(trunc(i94yr) AS INT), CAST(trunc(i94mon) AS INT)) AS month,
+    coalesce(m.mode, 'unknown') AS mode, coalesce(v.visa, 'unknown') AS visa,
+    CASE WHEN depdate >= arrdate THEN depdate - arrdate END AS stay
+  FROM arrivals_raw a LEFT JOIN modes m ON CAST(trunc(a.i94mode) AS INT) = m.cod_mode
+    LEFT JOIN visas v ON CAST(trunc(a.i94visa) AS INT) = v.cod_visa)
+SELECT CASE grouping(month) WHEN 1 THEN 'all' ELSE month END AS month, CASE grouping(mode) WHEN 1 THEN 'all' ELSE mode END AS mode,
+  CASE grouping(visa) WHEN 1 THEN 'all' ELSE visa END AS visa, count(*) AS arrivals, count(stay) AS departed, avg(stay) AS mean_stay_days
+FROM named GROUP BY CUBE (month, mode, visa)
+"""
+
+#: Every arrival with its codes spelled out, as ``plans.visits.with_labels`` gives it for the stored star.
+ARRIVALS_WITH_LABELS_SQL = f"""
+WITH {LABEL_ENTRIES_CTE}, countries AS ({_COUNTRY_DIM}), ports AS ({_PORT_DIM}), modes AS ({_MODE_DIM}), visas AS ({_VISA_DIM}),
+people AS (SELECT state_code, CAST(sum(TRY_CAST(total_population AS BIGINT)) AS BIGINT) AS n FROM city_demographics GROUP BY state_code)
+SELECT CAST(trunc(cicid) AS BIGINT) AS id_cic, c.country AS country_cit, r.country AS country_res, p.port, m.mode, v.visa,
+  s.n AS state_population
+FROM arrivals_raw a LEFT JOIN countries c ON CAST(trunc(a.i94cit) AS INT) = c.cod_country
+  LEFT JOIN countries r ON CAST(trunc(a.i94res) AS INT) = r.cod_country LEFT JOIN ports p ON a.i94port = p.cod_port
+  LEFT JOIN modes m ON CAST(trunc(a.i94mode) AS INT) = m.cod_mode LEFT JOIN visas v ON CAST(trunc(a.i94visa) AS INT) = v.cod_visa
+  LEFT JOIN people s ON a.i94addr = s.state_code
+"""

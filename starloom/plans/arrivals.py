@@ -30,6 +30,20 @@ DEMOGRAPHIC_SUMS = [
     ("foreign_born", "foreign_born"),
 ]
 
+#: Columns and types of the stored tables.
+STAR_SCHEMAS = {
+    "country": "cod_country int, country string",
+    "port": "cod_port string, port string",
+    "mode": "cod_mode int, mode string",
+    "visa": "cod_visa int, visa string",
+    "us_demographic": ("state_code string, state string, male_population long, female_population long, "
+                       "total_population long, number_veterans long, foreign_born long"),
+    "immigration": ("id_cic long, year int, month int, cod_country_cit int, cod_country_res int, cod_port string, "
+                    "arrival_date date, cod_mode int, cod_state string, departure_date date, age int, cod_visa int, "
+                    "count int, birth_year int, date_admitted date, gender string, airline string, adm_num long, "
+                    "flight_number string, visa_type string"),
+}
+
 
 def renamed(raw: DataFrame) -> DataFrame:
     """The used raw columns under the star's names, values and types unchanged."""

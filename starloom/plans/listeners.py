@@ -10,6 +10,7 @@ from starloom.functions import dense_ids, epoch_millis
 from starloom.operators import events as ev
 from starloom.plans import music
 from starloom.session import scratch_path
+from starloom.sinks.catalog import create_namespace
 
 
 def retention(log: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def colocated_history(log: DataFrame, database: str, parts: int = 16) -> DataFra
     rows = music.user_rows(log).where("user_id is not null")
     plays = rows.select("user_id", epoch_millis("ts").alias("start_time"), F.col("sessionId").alias("session_id"), "level")
     users = music.users_latest_level(log).withColumnRenamed("level", "current_level")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    create_namespace(spark, database)
     for name, table, order in (("plays_by_user", plays, "start_time"), ("users_by_user", users, "user_id")):
         # One task per part: a part is then one sorted file.
         (table.repartition(parts, "user_id").write.mode("overwrite").bucketBy(parts, "user_id").sortBy(order)

@@ -41,6 +41,9 @@ USERS_SCHEMA = "user_id bigint, first_name string, last_name string, gender stri
 SONGS_SCHEMA = "song_id string, title string, artist_id string, year int, duration double"
 ARTISTS_SCHEMA = "artist_id string, name string, location string, latitude double, longitude double"
 TIME_SCHEMA = "start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday int"
+#: The five tables of a star that starts empty; durations keep five decimals.
+STAR_SCHEMAS = {"songplays": FACT_SCHEMA, "users": USERS_SCHEMA, "artists": ARTISTS_SCHEMA, "time": TIME_SCHEMA,
+                "songs": SONGS_SCHEMA.replace("duration double", "duration decimal(18,5)")}
 WEEKDAYS = {"monday0": weekday_monday0, "sunday0": weekday_sunday0, "sunday1": weekday_sunday1}
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ def visitors_present(raw: DataFrame) -> DataFrame:
         whole_int("i94visa").alias("cod_visa"), whole_int("arrdate").alias("arrived"), whole_int("depdate").alias("left"))).alias("v"))
     stays = F.coalesce(F.col("v.left") >= F.col("v.arrived"), F.lit(True)).cast("int")
     events = F.array(F.struct(F.col("v.arrived").alias("day"), stays.alias("change"), F.lit(True).alias("arrival")),
-                     F.struct((F.col("v.left") + 1).alias("day"), -stays.alias("change"), F.lit(False).alias("arrival")))
+                     F.struct((F.col("v.left") + 1).alias("day"), (-stays).alias("change"), F.lit(False).alias("arrival")))
     changes = (visitors.select("v.cod_visa", F.explode(events).alias("e")).where("e.day is not null")
                .groupBy("cod_visa", "e.day").agg(F.sum("e.change").alias("change"), F.max("e.arrival").alias("arrival")))
     # From here on there is at most a row per category and day, or one per category.
@@ -33,12 +31,12 @@ def visitors_present(raw: DataFrame) -> DataFrame:
     first, last = (f(F.when(F.col("arrival"), F.col("day"))) for f in (F.min, F.max))
     calendar = (changes.groupBy("cod_visa").agg(first.alias("first"), last.alias("last"))
                 .withColumn("first", F.min("first").over(everywhere)).withColumn("last", F.max("last").over(everywhere))
-                .select("cod_visa", F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).alias("change")))
+                .select("cod_visa", F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).alias("change"), F.lit(True).alias("listed")))
     in_order = Window.partitionBy("cod_visa").orderBy("day")
-    return (calendar.unionByName(changes.select("cod_visa", "day", "change"))
-            .join(calendar.agg(F.max("day").alias("end")).hint("broadcast"), F.col("day") <= F.col("end"))
-            .groupBy("cod_visa", "day").agg(F.sum("change").alias("change"))
-            .select(sas_date("day").alias("day"), "cod_visa", F.sum("change").over(in_order).alias("present")))
+    days = (calendar.unionByName(changes.select("cod_visa", "day", "change", F.lit(False).alias("listed")))
+            .groupBy("cod_visa", "day").agg(F.sum("change").alias("change"), F.max("listed").alias("listed"))
+            .withColumn("present", F.sum("change").over(in_order)))
+    return days.where("listed").select(sas_date("day").alias("day"), "cod_visa", "present")
 
 
 def _label(label: str) -> Column:
@@ -67,24 +65,16 @@ def arrivals_dashboard(raw: DataFrame, lines: DataFrame) -> DataFrame:
     return totals.select(*shown, "arrivals", "departed", (F.col("days") / F.nullif("departed", F.lit(0))).alias("mean_stay_days"))
 
 
-def with_labels(raw: DataFrame, lines: DataFrame, cities: DataFrame) -> DataFrame:
-    """One row per arrival record with its codes spelled out and the population of its state.
+def with_labels(star: dict[str, DataFrame]) -> DataFrame:
+    """One row per arrival of the stored star, with its codes spelled out and the population of its state.
 
-    NULL and unlisted codes give NULL.  All code tables come from the fixed label file, so each is small.
+    NULL and unlisted codes give NULL.  The code tables come from the fixed label file, so each is small.
     """
-    codes = [("i94cit", labels.countries(lines), "cod_country", "country", "country_cit", True),
-             ("i94res", labels.countries(lines), "cod_country", "country", "country_res", True),
-             ("i94port", labels.ports(lines), "cod_port", "port", "port", False),
-             ("i94mode", labels.modes(lines), "cod_mode", "mode", "mode", True),
-             ("i94visa", labels.visas(lines), "cod_visa", "visa", "visa", True)]
-
-    def spelled_out(df: DataFrame, code) -> DataFrame:
-        column, table, key, label, name, numeric = code
-        own = table.select(F.col(key).alias("_code"), F.col(label).alias(name))
-        return df.join(own, (whole_int(column) if numeric else F.col(column)) == F.col("_code"), "left").drop("_code")
-
-    people = cities.groupBy(F.col("state_code").alias("i94addr")).agg(
-        F.sum(F.col("total_population").try_cast("long")).alias("state_population"))
-    used = raw.select("cicid", "i94addr", *[c[0] for c in codes])
-    return reduce(spelled_out, codes, used).join(people, "i94addr", "left").select(
-        F.col("cicid").try_cast("long").alias("id_cic"), *[c[4] for c in codes], "state_population")
+    codes = [("country", "cod_country", "cod_country_cit", "country_cit"), ("country", "cod_country", "cod_country_res", "country_res"),
+             ("port", "cod_port", "cod_port", "port"), ("mode", "cod_mode", "cod_mode", "mode"), ("visa", "cod_visa", "cod_visa", "visa")]
+    arrivals = star["immigration"].select("id_cic", "cod_state", *[column for *_, column, _ in codes])
+    for table, key, column, name in codes:
+        labelled = star[table].select(F.col(key).alias("_code"), F.col(table).alias(name))
+        arrivals = arrivals.join(labelled, F.col(column) == F.col("_code"), "left").drop("_code")
+    people = star["us_demographic"].groupBy(F.col("state_code").alias("cod_state")).agg(F.sum("total_population").alias("state_population"))
+    return arrivals.join(people, "cod_state", "left").select("id_cic", *[name for *_, name in codes], "state_population")
