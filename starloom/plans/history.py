@@ -56,9 +56,13 @@ def _named_plays(log: DataFrame) -> DataFrame:
 
 
 def _write_days(rows: DataFrame, path: str, folders: list[str]) -> None:
-    """Replace the folders that ``rows`` belong to and leave all others as they are."""
-    (rows.hint("rebalance", "play_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*folders).parquet(path))
+    """Replace the folders that ``rows`` belong to and leave all others as they are.
+
+    Every task writes a range of about equal size, so few days share a task and a very large day is split.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(ranges, "play_date", *music.EVENT_ORDER).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path))
 
 
 class UserHistory:
