@@ -80,7 +80,9 @@ class Identifier:
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """(language, margin, rejected); equal sizes go to the more frequent language."""
-        data = distinct_words(text).encode("utf-8", "replace") if isinstance(text, str) else b""
+        words = distinct_words(text) if isinstance(text, str) else ""
+        # Numerals such as a half or a circled one are left among the words, but are no letters.
+        data = words.encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
         if not data or not self.encoders:
             return UNKNOWN, 0.0, not data
         sizes = self._sizes(data, BLOCK_BYTES)

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import vectors as v
+from starloom.session import checkpoint_root
 
 TABLES = 6
 PROBES = 22
 SEED = 11
+ALL_AXES = 1 << 20
 
 
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -83,12 +85,24 @@ def nearest_neighbours(rows: DataFrame, chosen: Column, k: int, key: str = "vec_
     Columns: query_id, rank (from 1), id, score (double, of the original vectors); ties go to the smaller
     id, a row is no candidate of its own, and only vectors of equal length meet.  Null and zero vectors and
     vectors with null or non-finite components take no part.  An id that comes twice counts once.
+
+    A query whose buckets hold fewer than ``k`` others looks into all buckets of one table, which together hold every
+    vector of its length.  So a query has ``k`` rows, or all others if there are fewer.
     """
     table = v.valid_vectors(rows, key, vector).where(F.exists("vector", lambda x: x != 0))
     queries = v.named_queries(table, chosen)
     candidates = (v.distinct_vectors(table, k + 1).withColumn("length", F.size("vector"))
                   .withColumn("bucket", F.explode(buckets(F.col("vector"), tables, 1))))
-    asked = (queries.where(F.col("id") == F.col("query")).select("vector", "query")
-             .withColumn("length", F.size("vector"))
-             .withColumn("bucket", F.explode(buckets(F.col("vector"), tables, probes))))
-    return v.ranked(v.search_cells(candidates, asked, ["length", "bucket"], best_in_bucket(k + 1)), queries, k)
+    named = queries.where(F.col("id") == F.col("query")).select("vector", "query").withColumn("length", F.size("vector"))
+
+    def search(asked: DataFrame, tables: int, probes: int) -> DataFrame:
+        places = asked.withColumn("bucket", F.explode(buckets(F.col("vector"), tables, probes)))
+        return v.search_cells(candidates.where(F.col("bucket") < tables << 20), places, ["length", "bucket"], best_in_bucket(k + 1))
+
+    checkpoint_root(rows.sparkSession)
+    found = search(named, tables, probes).checkpoint()
+    enough = found.groupBy("query").agg(F.count_distinct("id").alias("n")).where(F.col("n") > k)
+    short = named.join(enough, "query", "left_anti").select(named.columns).checkpoint()
+    if not short.isEmpty():
+        found = found.union(search(short, 1, ALL_AXES))
+    return v.ranked(found, queries, k)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,13 +32,21 @@ TEXTS_AT_ONCE = 1000
 SIGNS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
 #: Signs that stand together are encoded together, and so are the marks of special tokens.  The separators
 #: from 1C to 1F are signs for a tokenizer, though Python takes them for white space.
-CLUMPS = re.compile(r"[^\w\s][^\w\s]|[\'_|\x1c-\x1f]")
+#: A small iota below joins another letter once that is in lower case.
+CLUMPS = r"[^\w\s][^\w\s]|[\'_|\x1c-\x1f\u0345]"
 #: Capitals whose lower case depends on the letters and marks around them.
 BOUND_CAPITALS = "\u03a3", "\u0130"
 CACHED_CHARS = 40
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+@lru_cache(maxsize=1)
+def splitting_letters() -> re.Pattern:
+    """Letters that normalisation always turns into a letter and a mark, which then joins the signs after it."""
+    letters = (c for c in map(chr, range(0x300, sys.maxunicode + 1)) if c.isalpha())
+    return re.compile("[" + "".join(c for c in letters if not unicodedata.normalize("NFC", c).isalpha()) + "]")
+
+
 class WordIds:
     """Token ids of whole texts, with each word encoded once while it stays in the cache.
 
@@ -51,6 +61,12 @@ class WordIds:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
         self.known: dict[str, bytes] = {}
+        self.clumps = re.compile(f"{CLUMPS}|{splitting_letters().pattern}")
+
+    @staticmethod
+    def _is_plain(word: str) -> bool:
+        """Letters only, also once the word is normalised and in lower case."""
+        return word.lower().isalpha() and (word.isascii() or not splitting_letters().search(word))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -65,11 +81,11 @@ class WordIds:
             self.known |= {w: self._ids(w).tobytes() for w in words}
 
     def _learn(self, words: set[str]) -> None:
-        letters = {w for w in words if w.lower().isalpha()}  # a dotted capital I turns into a letter and a mark
+        letters = {w for w in words if self._is_plain(w)}
         rest, parts = words - letters, {}
         for word in rest:
             body = word.rstrip(SIGNS)
-            if body.lower().isalpha():
+            if self._is_plain(body):
                 parts[word] = body, word[len(body):]
         self._learn_letters(sorted((letters | {body for body, _ in parts.values()}).difference(self.known)))
         for word in (rest - parts.keys() | {signs for _, signs in parts.values()}).difference(self.known):
@@ -83,7 +99,7 @@ class WordIds:
             self.known.clear()
         split = []
         for text in texts:
-            if not CLUMPS.search(text) and not any(c in text for c in BOUND_CAPITALS):
+            if not self.clumps.search(text) and not any(c in text for c in BOUND_CAPITALS):
                 text = text.lower().replace(",", " ,").replace(".", " .")
             split.append(text.replace("\n", " ").split(" "))
         new = set().union(*split).difference(self.known)
