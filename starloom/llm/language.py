@@ -1,6 +1,6 @@
 """Language identification by compression: the language whose dictionary shortens a text most wins.
 
-Each language has a zstandard raw-content dictionary made of its words.  A text's distinct words are
+Each language has a zstandard raw-content dictionary made of its commonest words.  A text's distinct words are
 encoded once with every dictionary; the smallest encoding names the language and the relative distance
 to the second smallest is the margin.  A text in none of the languages is about as far from all of them, so
 a narrow margin rejects it; a text without a letter is rejected too.
@@ -15,17 +15,17 @@ from typing import NamedTuple
 
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SAMPLE_TEXTS = 400
-EXCERPT_CHARS = 1000
+LONGEST_WORD = 64
 DICTIONARY_BYTES = 32 << 10
 BLOCK_BYTES = 4000
 #: (bytes of distinct words, least margin from that length on), set between the margins of texts in a learned
-#: language and those of texts whose language was left out.  Shorter texts don't tell the two apart.
-MIN_MARGINS = (50, 0.03), (100, 0.06)
+#: language and those of texts whose language was left out.  The shorter a text, the less its margin tells.
+MIN_MARGINS = (1, 0.02), (50, 0.04), (100, 0.045), (400, 0.03), (1500, 0.018)
 TIE_MARGIN = 0.0005
 NO_LETTERS = re.compile(r"[\W\d_]+")
 SCHEMA = "language string, margin double, rejected boolean"
@@ -45,24 +45,34 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", language: str = "lan
                        sample_texts: int = SAMPLE_TEXTS, size: int = DICTIONARY_BYTES) -> list[Dictionary]:
     """One dictionary per language value, the most frequent language first.
 
-    It is made of the first ``EXCERPT_CHARS`` characters of at most ``sample_texts`` different texts of
-    the language: hashes are dealt into that many buckets and each bucket gives its least one, so the
-    choice is aggregated where the rows are and what reaches the driver is bounded.  Rows with a null
-    text or language teach nothing.
+    It holds the words that stand in most of ``sample_texts`` different texts of the language, the commonest last, as many as
+    fit into ``size`` bytes.  The texts are read whole.  Hashes are dealt into that many buckets and each bucket
+    gives its least one, so the choice is aggregated where the rows are.  The driver gets no more words than can fit.
+    Rows with a null text or language teach nothing.
     """
-    rows = docs.select(F.col(language).alias("language"), F.xxhash64(text).alias("pick"),
-                       F.substring(text, 1, EXCERPT_CHARS).alias("excerpt")).dropna()
+    rows = docs.select(F.col(language).alias("language"), F.xxhash64(text).alias("pick"), F.col(text).alias("text")).dropna()
     picks = (rows.groupBy("language", F.pmod("pick", F.lit(sample_texts)).alias("bucket"))
              .agg(F.min("pick").alias("pick"), F.count("*").alias("n")).collect())
     counts: Counter = Counter()
     for row in picks:
         counts[row["language"]] += row["n"]
-    words: dict[str, dict[str, None]] = {x: {} for x in sorted(counts, key=lambda x: (-counts[x], x))}
     chosen = docs.sparkSession.createDataFrame([(r["language"], r["pick"]) for r in picks], "language string, pick long")
-    sample = rows.join(F.broadcast(chosen), ["language", "pick"])
-    for row in sample.groupBy("language", "pick").agg(F.min("excerpt").alias("excerpt")).orderBy("pick").collect():
-        words[row["language"]].update(dict.fromkeys(distinct_words(row["excerpt"]).split()))
-    return [Dictionary(x, " ".join(w).encode()[:size]) for x, w in words.items() if w]
+
+    @F.pandas_udf("array<string>")
+    def words_in(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: sorted({w for w in distinct_words(t).split() if len(w) <= LONGEST_WORD}))
+
+    sample = rows.join(F.broadcast(chosen), ["language", "pick"]).groupBy("language", "pick").agg(F.min("text").alias("text"))
+    common = Window.partitionBy("language").orderBy(F.desc("texts"), "word")
+    found = (sample.select("language", F.explode(words_in("text")).alias("word")).groupBy("language", "word").agg(F.count("*").alias("texts"))
+             .withColumn("place", F.row_number().over(common)).where(F.col("place") <= size // 2).orderBy("place").collect())
+    words: dict[str, list[str]] = {x: [] for x in sorted(counts, key=lambda x: (-counts[x], x))}
+    room = dict.fromkeys(words, size + 1)
+    for row in found:
+        room[row["language"]] -= len(row["word"].encode()) + 1
+        if room[row["language"]] >= 0:
+            words[row["language"]].append(row["word"])
+    return [Dictionary(x, " ".join(reversed(w)).encode()) for x, w in words.items() if w]
 
 
 class Identifier:
@@ -90,7 +100,7 @@ class Identifier:
             sizes = [a + b for a, b in zip(sizes, self._sizes(data, BLOCK_BYTES // 12))]
         margin = self._margin(sizes)
         best = self.encoders[sizes.index(min(sizes))][0]
-        least = max((m for size, m in self.min_margins if len(data) >= size), default=0.0)
+        least = next((m for size, m in reversed(self.min_margins) if len(data) >= size), 0.0)
         return best, margin, margin < least
 
     def _sizes(self, data: bytes, block: int) -> list[int]:
