@@ -1,14 +1,16 @@
-"""Jobs that keep stored stars right: late songs, songs with several ids, reactions and arrivals that break a key."""
+"""Jobs that keep stored stars right: late songs, songs with several ids, reactions, arrivals that break a key, and users who leave."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import user_id
 from starloom.jobs.arrivals import LABEL_ENTRIES_CTE
-from starloom.plans import upkeep
+from starloom.jobs.listeners import LEARN_BEFORE
+from starloom.plans import cancellations, erasure, upkeep
 from starloom.schemas import read_table
-from starloom.session import scratch_path, use_utc
+from starloom.session import checkpoint_root, scratch_path, use_utc
 
 
 def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -84,3 +86,36 @@ b AS (SELECT CAST(trunc(cicid) AS BIGINT) AS id_cic, concat_ws(',', CASE WHEN n
   CASE WHEN i94addr NOT IN (SELECT state_code FROM city_demographics WHERE state_code IS NOT NULL) THEN 'i94addr' END) AS broken FROM r)
 SELECT id_cic, string_split(broken, ',') AS broken FROM b WHERE broken <> ''
 """
+
+
+def erased_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof that everyone who cancelled is gone from all five stored tables that held their listening."""
+    log, csv_events = _inputs(spark, data_dir, "listen_log", "activity_csv")
+    stored = erasure.ListeningStore(spark, scratch_path(spark, "listening"))
+    stored.store(erasure.listening_tables(log, csv_events))
+    gone = log.where((F.col("page") == cancellations.CANCELLED_PAGE) & (F.col("userId") != "")).select(user_id("userId").alias("user_id"))
+    return stored.erase(gone, "cancelled")
+
+
+ERASED_USERS_SQL = """
+WITH gone AS (SELECT DISTINCT TRY_CAST(userId AS BIGINT) AS user_id FROM listen_log WHERE page = 'Cancellation Confirmation' AND userId <> ''),
+p AS (SELECT TRY_CAST(userId AS BIGINT) AS user_id FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
+c AS (SELECT DISTINCT TRY_CAST(userId AS BIGINT) AS user_id, TRY_CAST(sessionId AS BIGINT) AS s, TRY_CAST(itemInSession AS BIGINT) AS i, song
+      FROM activity_csv WHERE artist <> '' AND userId <> ''),
+held AS (
+  SELECT user_id, 'songplays' AS t, count(*) AS n FROM p GROUP BY user_id
+  UNION ALL SELECT DISTINCT user_id, 'users', 1 FROM p
+  UNION ALL SELECT user_id, 'plays_by_session', count(DISTINCT (s, i)) FROM c GROUP BY user_id
+  UNION ALL SELECT user_id, 'plays_by_user_session', count(DISTINCT (s, i)) FROM c GROUP BY user_id
+  UNION ALL SELECT user_id, 'listeners_by_song', count(DISTINCT song) FROM c GROUP BY user_id),
+t AS (SELECT unnest(['songplays', 'users', 'plays_by_session', 'plays_by_user_session', 'listeners_by_song']) AS t)
+SELECT g.user_id, t.t AS "table", coalesce(n, 0) AS erased, 0 AS remaining
+FROM gone g CROSS JOIN t LEFT JOIN held h ON h.user_id = g.user_id AND h.t = t.t WHERE g.user_id IS NOT NULL
+"""
+
+
+def cancellation_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's probability to cancel in June 2025, learned from the months before."""
+    (log,) = _inputs(spark, data_dir, "listen_log")
+    checkpoint_root(spark)
+    return cancellations.cancellation_risk(log, LEARN_BEFORE)
