@@ -115,8 +115,18 @@ class LicenceScanner:
         named += [(label, words_of(t), False) for label, x in templates.items() for t in x]
         self.labels = [x[0] for x in named]
         self.sizes = [len(x[1]) for x in named]
-        self.is_phrase = [x[2] for x in named]
         self.automaton = Automaton([x[1] for x in named])
+        self.ended = self._ended_phrases([x[2] for x in named])
+
+    def _ended_phrases(self, is_phrase: list[bool]) -> list[list[int]]:
+        """Phrases that end where each state's run ends, those that are only the last words of the run included."""
+        automaton = self.automaton
+        ended: list[list[int]] = [[] for _ in automaton.next]
+        for state in sorted(range(1, len(ended)), key=automaton.length.__getitem__):
+            shorter = ended[automaton.link[state]]
+            whole = {t for t, end in automaton.ends[state] if is_phrase[t] and end == self.sizes[t] <= automaton.length[state]}
+            ended[state] = sorted(whole.union(shorter))
+        return ended
 
     def scan(self, text: str | None) -> tuple:
         words = words_of(text) if isinstance(text, str) else []
@@ -124,11 +134,10 @@ class LicenceScanner:
         runs: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         before: tuple[int, int, int] | None = None
         for at, length, state in self.automaton.matches(words):
-            for template, end in self.automaton.ends[state] if length >= MIN_MATCH else ():
-                size = self.sizes[template]
-                if self.is_phrase[template] and end == size <= length:
-                    starts.append(at - size + 1)
-                    phrase_labels.add(self.labels[template])
+            for phrase in self.ended[state]:
+                if self.sizes[phrase] <= length:
+                    starts.append(at - self.sizes[phrase] + 1)
+                    phrase_labels.add(self.labels[phrase])
             if before and (at != before[0] + 1 or length <= before[1]):
                 self._keep(before, runs)
             before = at, length, state
