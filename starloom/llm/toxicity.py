@@ -1,13 +1,15 @@
 """Toxicity scores from weak supervision.
 
-Many voters look at a text: each fires on one word stem or phrase.  Stems are found by their association
-with known labels; a short list of general insults votes as well.  A generative label model estimates how
+Many voters look at a text: each fires on one word stem or phrase, or on several different words of one stem,
+since an insult in its many forms says more than a single word that happens to begin like it.  Stems are found by
+their association with known labels; a short list of general insults votes as well.  A generative label model estimates how
 often each voter fires on toxic and on clean texts and how voters correlate beyond that, so that voters
 seeing the same thing do not count twice.  Its posterior labels train a linear classifier over the votes.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -23,6 +25,10 @@ MAX_STEMS = 250
 EVIDENCE = 4.0
 ROUNDS = 15
 LABEL_TRUST = 3.0
+#: Log odds of a text with a single general insult, where no label says more, and of one without any vote.
+AT_ITS_WORD, NO_VOTE = 1.0, -3.0
+SEVERAL = "+"
+PUNCTUATION = "\"'([{.,;:!?)]}+"
 #: General insults, by their first six letters at most, and phrases.
 INSULTS = ("idiot", "stupid", "moron", "loser", "scum", "pathet", "worthl", "disgus", "imbeci", "dumbas")
 PHRASES = ("shut up", "hate you", "kill yourself", "go to hell")
@@ -35,16 +41,19 @@ class Model(NamedTuple):
 
 
 def stems(text: str | None) -> set[str]:
-    """First letters of every lower-cased word, at each stem length that the word has."""
-    words = {w.strip("\"'(") for w in (text or "").lower().split()}
-    return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n}
+    """First letters of every lower-cased word, at each stem length that the word has, and the known phrases.
+
+    A stem that several different words begin with comes a second time, behind ``SEVERAL``.
+    """
+    lowered = (text or "").lower()
+    words = {w.strip(PUNCTUATION) for w in lowered.split()}
+    counts = Counter([w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n])
+    return counts.keys() | {SEVERAL + stem for stem, n in counts.items() if n > 1} | {p for p in PHRASES if p in lowered}
 
 
 def votes(text: str | None, slots: dict[str, int]) -> list[int]:
     """Voters that fire on the text."""
-    lowered = (text or "").lower()
-    found = {slots[s] for s in stems(lowered) & slots.keys()}
-    return sorted(found | {slots[p] for p in PHRASES if p in lowered})
+    return sorted(slots[s] for s in stems(text) & slots.keys())
 
 
 def _stem_rows(batches: Iterator) -> Iterator:
@@ -108,14 +117,15 @@ def label_posterior(fired: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return posterior
 
 
-def linear_fit(fired: np.ndarray, target: np.ndarray, ridge: float = 0.02) -> np.ndarray:
-    """Weights and, last, the bias of a logistic regression on soft labels."""
+def linear_fit(fired: np.ndarray, target: np.ndarray, expected: np.ndarray, ridge: float = 0.02) -> np.ndarray:
+    """Weights and, last, the bias of a logistic regression on soft labels; few texts leave a weight near the expected one."""
     x = np.hstack([fired, np.ones((len(fired), 1))])
     keep, weights = np.diag([ridge] * fired.shape[1] + [1e-6]), np.zeros(x.shape[1])
+    centre = np.append(expected, 0.0)
     for _ in range(ROUNDS):
         guess = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         curve = (x * (guess * (1 - guess) + 1e-6)[:, None]).T @ x + keep
-        weights = weights + np.clip(np.linalg.solve(curve, x.T @ (target - guess) - keep @ weights), -2, 2)
+        weights = weights + np.clip(np.linalg.solve(curve, x.T @ (target - guess) - keep @ (weights - centre)), -2, 2)
     return weights
 
 
@@ -124,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Learn from at most ``sample_texts`` labelled documents, picked by hash; near copies count once.
 
     ``labels`` has the key and a 0/1 label; rows with a null in either are left out.  Without labels of
-    both kinds only the general voters vote, each taken at its word.
+    both kinds only the general voters vote.  A general voter that no labelled text has is taken at its word.
     """
     sample = (labels.select(F.col(key).alias("doc_id"), F.col(label).cast("int").alias("toxic")).dropna()
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -133,7 +143,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             .select("toxic", "text").mapInArrow(_stem_rows, "toxic int, trace long, stems array<string>")
             .groupBy("trace").agg(F.max_by("toxic", F.struct("toxic", "stems")).alias("toxic"),
                                   F.max_by("stems", F.struct("toxic", "stems")).alias("stems")).checkpoint())
-    voters = tuple(apart([*telling_stems(rows), *INSULTS]))
+    voters = tuple(apart([*telling_stems(rows), *INSULTS, *PHRASES]))
     slots = F.array(*map(F.lit, voters))
     seen = rows.select("toxic", F.array_intersect("stems", slots).alias("stems")).orderBy("trace").collect()
     place = {v: i for i, v in enumerate(voters)}
@@ -141,15 +151,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     for row, found in enumerate(seen):
         fired[row, [place[s] for s in found["stems"]]] = 1
     given = np.array([r["toxic"] for r in seen], float)
-    named = voters + PHRASES
-    weights = np.full(len(named) + 1, 4.0)
-    weights[-1] = -3.0
-    if 0 < given.sum() < len(given):
-        fitted = linear_fit(fired, label_posterior(fired, given))
-        useful = fired.sum(0) > 0
-        weights[:len(voters)][useful] = fitted[:-1][useful]
-        weights[-1] = fitted[-1]
-    return Model(named, weights[:-1], float(weights[-1]))
+    general = np.array([v.startswith(INSULTS + PHRASES) for v in voters])
+    if not 0 < given.sum() < len(given):
+        return Model(voters, np.where(general, AT_ITS_WORD - NO_VOTE, 0.0), NO_VOTE)
+    fitted = linear_fit(fired, label_posterior(fired, given), np.where(general, AT_ITS_WORD - NO_VOTE, 0.0))
+    bias = float(fitted[-1])
+    return Model(voters, np.where(fired.any(0), fitted[:-1], AT_ITS_WORD - bias), bias)
 
 
 def toxicity(text: Column, model: Model) -> Column:
