@@ -46,8 +46,8 @@ def cancellation_risk(log: DataFrame, cutoff: int) -> DataFrame:
     """Rows (user_id, risk): the probability that a user cancels within 30 days from ``cutoff`` (epoch milliseconds).
 
     Has every named user with a play before the cutoff, and uses only what was logged before it.  A logistic regression learns
-    from the users' states at the ends of all earlier periods, each counting half as much as the one after it.  If the log has no earlier period, or nobody cancelled
-    in one, every risk is 0.
+    from the users' states at the ends of all earlier periods, each counting half as much as the one after it.  If the log
+    has no earlier period, or nobody cancelled in one, every risk is 0.
     """
     states = user_states(log, cutoff).checkpoint()
     past, now = states.where("cancels is not null").withColumn("weight", F.pow(0.5, "age")), states.where("age = 0")

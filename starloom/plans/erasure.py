@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions import epoch_millis, user_id
 from starloom.operators import events as ev
 from starloom.plans import keyed, music
-from starloom.session import list_dirs, path_exists
+from starloom.session import list_dirs, path_exists, run_parallel
 from starloom.sinks.loads import Snapshots
 
 #: plays_by_session names no user.  Its rows are found through plays_by_user_session, so it comes first.
@@ -53,18 +53,21 @@ class ListeningStore:
         """
         proof = f"{self.root}/erasures/{request}"
         asked = self._once(users.select("user_id").dropna().distinct(), f"{proof}/users")
-        parts = []
-        for name in TABLES:
-            table = self.tables[name]
-            before, after = f"{proof}/{name}/before", f"{proof}/{name}/after"
-            if not path_exists(self.spark, f"{after}/_SUCCESS"):
-                self._once(self._counted(name, table.read(), asked, "erased"), before)
-                self._rewrite(name, asked)
-                every = reduce(DataFrame.unionByName, [table.read(v) for v in table.versions()])
-                self._once(self._counted(name, every, asked, "remaining"), after)
-            parts.append(self.spark.read.parquet(before).join(self.spark.read.parquet(after), "user_id")
-                         .select("user_id", F.lit(name).alias("table"), "erased", "remaining"))
-        return reduce(DataFrame.unionByName, parts)
+        by_session, *others = TABLES
+        self._erase_from(by_session, asked, proof)
+        run_parallel(*[partial(self._erase_from, name, asked, proof) for name in others])
+        return reduce(DataFrame.unionByName, [
+            self.spark.read.parquet(f"{proof}/{name}/before").join(self.spark.read.parquet(f"{proof}/{name}/after"), "user_id")
+            .select("user_id", F.lit(name).alias("table"), "erased", "remaining") for name in TABLES])
+
+    def _erase_from(self, name: str, asked: DataFrame, proof: str) -> None:
+        """Count, rewrite and count again, unless an earlier run got to the end of it."""
+        table, after = self.tables[name], f"{proof}/{name}/after"
+        if not path_exists(self.spark, f"{after}/_SUCCESS"):
+            self._once(self._counted(name, table.read(), asked, "erased"), f"{proof}/{name}/before")
+            self._rewrite(name, asked)
+            every = reduce(DataFrame.unionByName, [table.read(v) for v in table.versions()])
+            self._once(self._counted(name, every, asked, "remaining"), after)
 
     def _once(self, rows: DataFrame, path: str) -> DataFrame:
         """Write ``rows`` unless an earlier run already did, and read what is stored."""
@@ -91,5 +94,6 @@ class ListeningStore:
         # Above every folder, so that what an interrupted write left behind is emptied too.
         folders = [int(f[2:]) for f in list_dirs(self.spark, table.root) if f.startswith("v=")]
         table.commit(stored.join(keys, on, "left_anti").select(stored.columns), max(folders) + 1)
+        nothing = table.read().limit(0)
         for version in folders:
-            table.commit(self.spark.createDataFrame([], stored.schema), version)
+            table.commit(nothing, version)
