@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,20 @@ def test_listeners_who_know_nearly_all_songs(spark):
     assert {tuple(r) for r in found} == {(2, 3), (3, 10)}
 
 
+def test_candidates_are_never_broadcast(spark):
+    rows = [("NextSong", str(u), f"s{i}", "a", u, i, 1) for u in range(1, 4) for i in range(u)]
+    log = spark.createDataFrame(rows, "page string, userId string, song string, artist string, sessionId long, itemInSession int, ts long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = listeners.recommend_songs(log, 10)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    depth = [len(re.match(r"[ :+\-|*]*", line)[0]) for line in plan]
+    explode = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    above = [line for i, line in enumerate(plan[:explode]) if all(d > depth[i] for d in depth[i + 1:explode + 1])]
+    assert any("SortMergeJoin" in line for line in above) and not any("BroadcastExchange" in line for line in above)
+
+
 def test_colocated_tables_join_without_moving_rows(spark, data_root):
     joined = jobs.colocated_plays(spark, f"{data_root}/sf0.01")
     plan = joined._jdf.queryExecution().executedPlan().toString()
