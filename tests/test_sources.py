@@ -126,3 +126,16 @@ def test_relative_names_with_blanks_and_plus(spark, tmp_dir):
     _write(f"{root}/song data/a+b c.json", '{"song_id": "S1"}\n')
     df = json_src.read_json_tree(spark, root, SONG_SCHEMA)
     assert df.first()["source_file"] == "song data/a+b c.json"
+
+
+def test_many_small_json_files_give_the_same_rows_from_few_tasks(spark, tmp_dir):
+    # Some lines are broken on purpose.
+    odd = '﻿{"song_id":"é 1","year":2001,"extra":1}\r\n\n   \n{"song_id":"b","year":"abc","duration":1.5}\nnull\n{bad\n[{"song_id":"c"},{"song_id":"d","year":7}]'
+    os.makedirs(f"{tmp_dir}/x y/b")
+    for i in range(600):
+        with open(f"{tmp_dir}/x y/{'b/' * (i % 2)}{i}.json", "w", encoding="utf-8", newline="") as fh:
+            fh.write(odd if i == 0 else "" if i == 1 else f'{{"song_id":"s{i}","title":"q\\"\\n"}}')
+    plain, fast = (json_src.read_json_tree(spark, tmp_dir, SONG_SCHEMA, small_files=small) for small in (False, True))
+    assert fast.schema == plain.schema and plain.count() > 600
+    assert fast.exceptAll(plain).isEmpty() and plain.exceptAll(fast).isEmpty()
+    assert fast.rdd.getNumPartitions() <= 8 < plain.rdd.getNumPartitions()
