@@ -6,6 +6,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from starloom.sinks import files, loads
 
@@ -78,6 +79,25 @@ def test_partitioned_refresh_leaves_other_partitions(spark, tmp_dir):
     assert "PartitionFilters" in plan
 
 
+def test_fine_grained_folders_hold_one_file_each_and_are_named_like_sparks(spark, tmp_dir):
+    artists = ["AR1", "a/b=c%20", "q'\"x\" {1}[2]^:#?*\\", "Bj\u00f6rk \u6771", "", None]   # made up for the test
+    df = spark.createDataFrame([(f"SO{i}", 1.5 * i, i % 3 or None, a) for i, a in enumerate(artists * 50)],
+                               "song_id string, duration double, year int, artist_id string")
+    plain, path, cols = f"{tmp_dir}/plain", f"{tmp_dir}/fine", ["year", "artist_id"]
+    df.write.partitionBy(*cols).parquet(plain)
+    files.write_partitioned(df.withColumn("year", F.lit(1900)), path, cols, fine_grained=True)
+    files.write_partitioned(df, path, cols, fine_grained=True)
+
+    def folders(root):
+        return {os.path.relpath(d, root): names for d, _, names in os.walk(root) if "artist_id=" in d}
+
+    assert folders(path).keys() == folders(plain).keys()
+    assert all(len(names) == 1 for names in folders(path).values())
+    assert os.path.exists(f"{path}/_SUCCESS")
+    stored, expected = (files.read_partitioned(spark, p, df.schema) for p in (path, plain))
+    assert sorted(stored.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_write_clustered_one_file_per_key_sorted(spark, tmp_dir):
     path = f"{tmp_dir}/clustered"
     rows = [(u, s, i) for u in range(5) for s in range(3) for i in (2, 0, 1)]
