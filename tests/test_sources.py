@@ -66,6 +66,20 @@ def test_json_tree_ignores_other_files_and_keeps_relative_names(spark, tmp_dir):
     assert json_src.count_files(spark, tmp_dir) == 1
 
 
+def test_counting_very_many_files_takes_no_more_tasks_than_a_shuffle(spark, tmp_path):
+    for i in range(600):
+        (tmp_path / f"{i}.json").write_text("{}")
+    context = spark.sparkContext
+    context.setJobGroup("count files", "")
+    try:
+        assert json_src.count_files(spark, str(tmp_path)) == 600
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("count files") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_json_paths_and_glob(spark, tmp_dir):
     _write(f"{tmp_dir}/log_data/2025/1/2025-01-01-events.json",
            '{"ts": 1735710275005, "userId": "", "page": "Home", "itemInSession": 0}\n'
