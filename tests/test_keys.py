@@ -28,6 +28,18 @@ def test_dense_ids_independent_of_partition_count(spark):
     assert min(x[3] for x in a) == 0
 
 
+def test_dense_ids_do_not_count_rows_whose_number_is_given(spark, monkeypatch):
+    df = _rows(spark, 3)
+
+    def count(self):
+        raise AssertionError("the rows were counted")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(df), "count", count)
+        out = dense_ids(df, ["ts", "sid", "item"], rows=504).collect()
+    assert sorted(r["id"] for r in out) == list(range(1, 505))
+
+
 def test_dense_ids_empty_input(spark):
     empty = spark.createDataFrame([], "ts long, sid long, item long")
     assert dense_ids(empty, ["ts", "sid", "item"]).count() == 0

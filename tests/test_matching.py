@@ -52,6 +52,12 @@ def test_title_artist_inner_join_fans_out(spark):
     assert {g[0] for g in got} == set(per_play)
 
 
+def test_title_artist_rows_are_counted_without_joining_plays(spark):
+    plays, cat = _frames(spark)
+    assert matching.count_title_artist(plays, cat) == matching.join_title_artist(plays, cat).count() == 17
+    assert matching.count_title_artist(plays, cat.where("artist_name = 'Solo'")) == 0
+
+
 def test_whole_second_left_join(spark):
     plays, cat = _frames(spark)
     got = _pairs(matching.join_title_artist_seconds(plays, cat))
