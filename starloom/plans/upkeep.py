@@ -10,6 +10,7 @@ from starloom.operators import events as ev
 from starloom.operators import matching
 from starloom.operators.groups import linked_groups
 from starloom.plans import arrivals, music
+from starloom.session import scratch_path
 from starloom.sinks import files
 from starloom.sinks.loads import Snapshots
 from starloom.sources import labels
@@ -86,6 +87,10 @@ class LinkedFact:
         changes = (plays.join(links, "songplay_id").where(F.col("old").isNull() | (F.col("late") < F.col("old")))
                    .select("songplay_id", F.col("old.song_id").alias("old_song_id"), F.col("old.artist_id").alias("old_artist_id"),
                            "late.song_id", "late.artist_id"))
+        # Stored, because both the new fact and the caller read them.
+        stored = scratch_path(self.spark, "changed-links")
+        changes.write.parquet(stored)
+        changes = self.spark.read.parquet(stored)
         changed = changes.select("songplay_id", F.struct("song_id", "artist_id").alias("_new"))
         updated = fact.read().join(changed, "songplay_id", "left")
         for column in ("song_id", "artist_id"):

@@ -41,6 +41,20 @@ def test_a_second_run_finds_no_doubles(spark, data_root):
     assert upkeep.canonical_songs(merged).where("copies > 1 or song_id != canonical_id").count() == 0
 
 
+def test_links_changed_by_late_songs_are_worked_out_once(spark, tmp_dir):
+    log = spark.createDataFrame([("NextSong", i, 1, i, "7", "free", "Song", "Band", 200.2, "Town", "Browser") for i in range(3)],
+                                "page string, ts long, sessionId long, itemInSession int, userId string, level string, song string, "
+                                "artist string, length double, location string, userAgent string")
+    late = spark.createDataFrame([("S1", "Song", "A1", "Band", 2001, 200.2, "song_data/A/1.json", None, None, None)],
+                                 "song_id string, title string, artist_id string, artist_name string, year int, duration double, "
+                                 "source_file string, artist_location string, artist_latitude double, artist_longitude double")
+    stored = upkeep.LinkedFact(spark, tmp_dir)
+    stored.store(log, late.limit(0))
+    changes = stored.add_songs(late)
+    assert "Join" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, changes.collect())) == [(i, None, None, "S1", "A1") for i in (1, 2, 3)]
+
+
 def test_late_songs_leave_the_fact_as_if_they_had_been_there(spark, data_root, tmp_dir):
     folder = f"{data_root}/sf0.001"
     log, catalog = read_table(spark, folder, "listen_log"), read_table(spark, folder, "song_catalog")
