@@ -3,7 +3,8 @@
 Every join is an equi-join on exact text (case, blanks and bytes count), so
 NULL keys never match.  None of them forces a broadcast: the catalog grows
 with the data, so AQE chooses broadcast or shuffle from measured sizes and
-splits partitions of very popular songs when a key is skewed.
+splits partitions of very popular songs when a key is skewed.  Only pairs by
+artist, which are far more than the plays, are divided by their number.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000   # plays and pairs by artist, until a shuffle's number of partitions is reached
+SLICES_PER_TASK = 4       # several for each task even out what hashing deals to it
+
 
 def _catalog_keys(catalog: DataFrame, *extra: str) -> DataFrame:
     return catalog.select(
@@ -72,12 +76,41 @@ def join_title_artist_seconds(plays: DataFrame, catalog: DataFrame) -> DataFrame
     return plays.join(right, cond, "left").drop("_title", "_artist", "_secs")
 
 
-def join_artist_only(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+def join_artist_only(plays: DataFrame, catalog: DataFrame, columns: list | None = None) -> DataFrame:
     """Distinct plays paired with every distinct catalog (song_id, artist_id, artist_name)
     whose artist name equals the play's artist; title and length are ignored.
 
-    The output size is plays times songs per artist name by definition.  Both
-    sides are de-duplicated before the join, and AQE splits skewed artist keys.
+    The output size is plays times songs per artist name by definition, so the work
+    is divided by pairs and not by input bytes: the plays of an artist with many pairs
+    are cut into slices, and each slice meets all songs of that artist.  ``columns`` are
+    what each pair keeps of its play (default: all); they are worked out once per play.
     """
     songs = catalog.select("song_id", "artist_id", F.col("artist_name").alias("_artist")).distinct()
-    return plays.distinct().join(songs, F.col("artist") == F.col("_artist"), "inner").drop("_artist")
+    slices, tasks = _slices_by_artist(plays, songs)
+    # Copies of a play have the same slice, so one shuffle serves the de-duplication and the join.
+    number = F.pmod(F.xxhash64(*plays.columns), F.coalesce("_slices", F.lit(1))).cast("int")
+    distinct = (plays.join(slices, F.col("artist") == F.col("_artist"), "left")
+                .select(*plays.columns, number.alias("_slice"))
+                .repartition(tasks, "artist", "_slice").distinct()
+                .select(*(columns or plays.columns), F.col("artist").alias("_played"), "_slice"))
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+    copied = (songs.join(slices, "_artist", "left").select("song_id", "artist_id", "_artist", every.alias("_part"))
+              .repartition(tasks, "_artist", "_part"))
+    cond = (F.col("_played") == F.col("_artist")) & (F.col("_slice") == F.col("_part"))
+    return distinct.join(copied.hint("shuffle_hash"), cond).drop("_played", "_slice", "_artist", "_part")
+
+
+def _slices_by_artist(plays: DataFrame, songs: DataFrame) -> tuple[DataFrame, int]:
+    """Artists whose pairs are more than one equal slice of all pairs, with their number of slices; and the number of tasks.
+
+    There are fewer such artists than slices, so the table is small for any input.
+    """
+    played = plays.groupBy(F.col("artist").alias("_artist")).agg(F.count(F.lit(1)).alias("_plays"))
+    listed = songs.groupBy("_artist").agg(F.count(F.lit(1)).alias("_songs"))
+    pairs = played.join(listed, "_artist", "left").select(
+        "_artist", "_plays", (F.col("_plays") * F.coalesce("_songs", F.lit(0))).alias("_pairs"))
+    n_plays, n_pairs = (n or 0 for n in pairs.agg(F.sum("_plays"), F.sum("_pairs")).first())
+    tasks = min(int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions")), (n_plays + n_pairs) // ROWS_PER_TASK + 1)
+    share = n_pairs // (tasks * SLICES_PER_TASK) + 1
+    return F.broadcast(pairs.where(F.col("_pairs") > share)
+                       .select("_artist", F.ceil(F.col("_pairs") / share).cast("int").alias("_slices"))), tasks

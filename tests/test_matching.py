@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starloom.operators import matching
 
 CATALOG = [
@@ -73,3 +75,14 @@ def test_artist_only_join_distinct_pairs(spark):
     band_songs = {(s, a) for s, a, n, _, _ in CATALOG if n == "Band"}
     band_plays = {(p[0], p[1]) for p in PLAYS if p[2] == "Band"}
     assert len(got) == len(band_songs) * len(band_plays)
+
+
+def test_pairs_of_a_popular_artist_are_spread_over_tasks(spark):
+    """Invented plays: one artist has nearly all pairs, every play is delivered twice."""
+    plays = spark.range(40_000).selectExpr("id div 2 as sessionId", "0 as itemInSession", "if(id < 30000, 'Band', concat('Solo ', id div 2)) as artist")
+    songs = spark.range(200).selectExpr("concat('SO', id) as song_id", "'AR1' as artist_id", "if(id < 190, 'Band', concat('Solo ', 15000 + id)) as artist_name")
+    pairs = matching.join_artist_only(plays, songs, [(F.col("sessionId") * 2).alias("twice")])
+    assert pairs.columns == ["twice", "song_id", "artist_id"]
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == 15_000 * 190 + 10
+    assert len(sizes) > 4 and max(sizes) < sum(sizes) / 2
