@@ -141,3 +141,12 @@ def test_append_by_position_takes_repeated_names(spark, tmp_dir):
     spark.createDataFrame([(1, 2)], "x int, y int").write.parquet(path)
     loads.load_append(spark.sql("SELECT 3 a, 4 a"), path)
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, 2), (3, 4)]
+
+
+def test_rows_written_in_place_stay_in_their_tasks(spark, tmp_dir):
+    path = f"{tmp_dir}/places"
+    df = spark.range(0, 6000, 1, 3).selectExpr("id", "2000 + id % 20 as year")
+    for _ in range(2):
+        files.write_partitioned(df, path, ["year"], in_place=True)   # more folders than a task keeps open
+    assert [len(glob.glob(f"{path}/year={y}/*.parquet")) for y in range(2000, 2020)] == [3] * 20
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, df.collect()))
